@@ -154,31 +154,41 @@ weighted AS (SELECT query_id, mid, bm25 * (1 - d / greatest(length(term), length
 hits AS (SELECT query_id, mid, max(s) AS score FROM weighted GROUP BY ALL),
 {_RANK_HITS_SQL}"""
 
-MORE_LIKE_THIS_SQL = f"""WITH {_index_sql(ALL_FIELDS)},
+def more_like_this_ctes(seeds: str) -> str:
+    """CTEs ending in ``mlt (seed_mid, mid, score, rank)`` for the seed
+    movies in CTE ``seeds (mid)``; they follow the index CTEs."""
+    return f"""
 pooled AS (SELECT mid, term, sum(tf) AS tf FROM idx GROUP BY ALL),
 lens AS (SELECT mid, sum(field_len) AS len
          FROM (SELECT DISTINCT mid, field, field_len FROM idx) GROUP BY mid),
 n_cat AS (SELECT count(*) AS n FROM catalogue),
 avg_len AS (SELECT avg(len) AS a FROM lens),
-dfs AS (SELECT term, count(*) AS df FROM pooled GROUP BY term),
+pooled_df AS (SELECT term, count(*) AS df FROM pooled GROUP BY term),
 w AS (SELECT p.mid, p.term, p.tf, d.df,
              ln(1 + (n_cat.n - d.df + 0.5) / (d.df + 0.5)) AS idf,
              ln(1 + (n_cat.n - d.df + 0.5) / (d.df + 0.5)) * p.tf * 2.2
              / (p.tf + 1.2 * (0.25 + 0.75 * l.len / avg_len.a)) AS bm25
-      FROM pooled p JOIN dfs d USING (term) JOIN lens l USING (mid) CROSS JOIN n_cat
+      FROM pooled p JOIN pooled_df d USING (term) JOIN lens l USING (mid) CROSS JOIN n_cat
       CROSS JOIN avg_len),
-seeds AS (SELECT DISTINCT anchor_mid AS mid FROM feed_requests WHERE anchor_mid IS NOT NULL),
 seed_terms AS (SELECT * FROM (
     SELECT w.mid AS seed_mid, term,
            row_number() OVER (PARTITION BY w.mid ORDER BY tf * idf DESC, term) AS pos
-    FROM w JOIN seeds USING (mid) WHERE tf >= 2 AND df >= 5) WHERE pos <= 25),
+    FROM w JOIN (SELECT DISTINCT mid FROM {seeds}) USING (mid)
+    WHERE tf >= 2 AND df >= 5) WHERE pos <= 25),
 need AS (SELECT seed_mid, greatest(1, floor(count(*) * 0.3)) AS need
          FROM seed_terms GROUP BY seed_mid),
-hits AS (SELECT s.seed_mid, w.mid, count(*) AS matched, sum(w.bm25) AS score
-         FROM seed_terms s JOIN w USING (term) WHERE w.mid <> s.seed_mid GROUP BY ALL),
-ranked AS (SELECT h.*, row_number() OVER (PARTITION BY h.seed_mid ORDER BY score DESC, mid)
-           AS rank FROM hits h JOIN need USING (seed_mid) WHERE matched >= need)
-SELECT seed_mid, mid, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 20"""
+mlt_hits AS (SELECT s.seed_mid, w.mid, count(*) AS matched, sum(w.bm25) AS score
+             FROM seed_terms s JOIN w USING (term) WHERE w.mid <> s.seed_mid GROUP BY ALL),
+mlt_ranked AS (SELECT h.*, row_number() OVER (PARTITION BY h.seed_mid ORDER BY score DESC, mid)
+               AS rank FROM mlt_hits h JOIN need USING (seed_mid) WHERE matched >= need),
+mlt AS (SELECT seed_mid, mid, score, CAST(rank AS INTEGER) AS rank FROM mlt_ranked
+        WHERE rank <= 20)"""
+
+
+MORE_LIKE_THIS_SQL = f"""WITH {_index_sql(ALL_FIELDS)},
+seeds AS (SELECT DISTINCT anchor_mid AS mid FROM feed_requests WHERE anchor_mid IS NOT NULL),
+{more_like_this_ctes("seeds")}
+SELECT * FROM mlt"""
 
 
 def _search_page_sql() -> str:
