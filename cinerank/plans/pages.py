@@ -74,6 +74,11 @@ def user_rated_movies(spark: SparkSession, root: str) -> DataFrame:
 def username_uid_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Usernames whose name-derived 32-bit ids collide."""
     (profiles,) = load(spark, root, "user_profiles")
+    return username_collisions(profiles)
+
+
+def username_collisions(profiles: DataFrame) -> DataFrame:
+    """``(uid, n, usernames)`` for every id derived from two or more names."""
     hashed = profiles.select("username", java_string_hash("username").alias("uid")) \
         .distinct()
     return (hashed.groupBy("uid")
