@@ -1,0 +1,140 @@
+"""Structured Streaming runner for the live path.
+
+The service log is read as a file stream; each micro-batch is handed to
+``foreachBatch``, which parses it and folds it into versioned state tables.
+Every table written for batch ``n`` lands in partition ``version=n`` (dynamic
+partition overwrite), and a one-row commit record is written last.  A batch
+reads the state of the newest committed version before it, so a batch that
+is replayed after a failure recomputes the same partitions from the same
+inputs and the outcome is unchanged; the stream's own checkpoint makes a
+restart resume after the last committed batch.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinerank.sources.tables import SCHEMAS, read_table
+from cinerank.streaming import live, parse
+
+# Outputs the runner can maintain; each query asks for the ones it needs.
+OUTPUTS = ("forwarded", "quarantine", "events", "rejects", "writes", "recent", "counts",
+           "lists")
+
+
+class VersionedTables:
+    """State tables under one folder, one partition per batch version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _dir(self, name: str) -> str:
+        return os.path.join(self.path, name)
+
+    def committed_before(self, version: int) -> int | None:
+        try:
+            commits = self.spark.read.parquet(self._dir("_commits"))
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        return commits.where(F.col("version") < version).agg(F.max("version")).first()[0]
+
+    def latest(self) -> int | None:
+        return self.committed_before(2 ** 62)
+
+    def read(self, name: str, version: int | None) -> DataFrame:
+        schema = live.STATE_SCHEMAS[name]
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.parquet(self._dir(name))
+                .where(F.col("version") == version).select(*schema.fieldNames()))
+
+    def write(self, name: str, df: DataFrame, version: int) -> None:
+        (df.withColumn("version", F.lit(version))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(self._dir(name)))
+
+    def commit(self, version: int) -> None:
+        self.write("_commits", self.spark.range(1).select(F.lit(True).alias("done")),
+                   version)
+
+    def append_log(self, name: str, df: DataFrame, version: int) -> None:
+        """Per-batch output rows, replaced as a whole when a batch replays."""
+        self.write(name, df, version)
+
+    def read_log(self, name: str, upto: int | None) -> DataFrame:
+        if upto is None:
+            return None
+        return (self.spark.read.parquet(self._dir(name))
+                .where(F.col("version") <= upto).drop("version"))
+
+
+def log_stream(spark: SparkSession, log_dir: str, pattern: str = "rating_log.parquet",
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The service log under ``log_dir`` as a stream, new files in order."""
+    reader = (spark.readStream.schema(SCHEMAS["rating_log"])
+              .option("pathGlobFilter", pattern))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(log_dir)
+
+
+def process_batch(store: VersionedTables, batch: DataFrame, version: int,
+                  outputs: set[str], tables_root: str | None) -> None:
+    """Fold one micro-batch of log lines into the state tables."""
+    spark = store.spark
+    batch = batch.persist()
+    payloads = parse.marked_payloads(batch)
+    if "forwarded" in outputs:
+        store.append_log("forwarded", parse.forwarded(payloads), version)
+    if "quarantine" in outputs:
+        store.append_log("quarantine", parse.empty_payloads(payloads), version)
+    parsed = parse.parse_events(payloads)
+    events = parse.valid_events(parsed).persist()
+    if "events" in outputs:
+        store.append_log("events", events, version)
+    if "rejects" in outputs:
+        store.append_log("rejects", parse.rejected_events(parsed), version)
+    stateful = outputs & {"writes", "recent", "counts", "lists"}
+    if stateful:
+        prev = store.committed_before(version)
+        writes = store.read("writes", prev)
+        recent = store.read("recent", prev)
+        ratings = read_table(spark, tables_root, "ratings")
+        if "counts" in outputs:
+            store.write("counts", live.new_pair_counts(store.read("counts", prev), writes,
+                                                       events, ratings), version)
+        if "lists" in outputs:
+            edges = live.neighbour_edges(read_table(spark, tables_root, "movie_neighbours"))
+            store.write("lists", live.refresh_lists(store.read("lists", prev), events, recent,
+                                                    writes, ratings, edges), version)
+        store.write("writes", live.merge_writes(writes, events), version)
+        store.write("recent", live.update_recent(recent, events), version)
+    store.commit(version)
+    events.unpersist()
+    batch.unpersist()
+
+
+def run_live(spark: SparkSession, log_dir: str, out: str, outputs: set[str],
+             tables_root: str | None = None, pattern: str = "rating_log.parquet",
+             max_files_per_trigger: int | None = None) -> VersionedTables:
+    """Run the live path over everything now in ``log_dir`` and stop.
+
+    ``out`` holds the stream checkpoint and the versioned tables; running
+    again with the same ``out`` continues after the last committed batch.
+    """
+    store = VersionedTables(spark, os.path.join(out, "tables"))
+    query = (log_stream(spark, log_dir, pattern, max_files_per_trigger)
+             .writeStream
+             .foreachBatch(lambda df, batch_id: process_batch(store, df, batch_id,
+                                                              set(outputs), tables_root))
+             .option("checkpointLocation", os.path.join(out, "checkpoint"))
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return store
