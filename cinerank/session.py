@@ -31,6 +31,7 @@ def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
     """A local session with the library's defaults and no web UI."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for key, value in SESSION_DEFAULTS.items():
