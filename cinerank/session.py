@@ -27,13 +27,13 @@ SESSION_DEFAULTS = {
 
 def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None,
-                  app_name: str = "cinerank") -> SparkSession:
+                  app_name: str = "cinerank", driver_memory: str = "8g") -> SparkSession:
     """A local session with the library's defaults and no web UI."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", driver_memory))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
