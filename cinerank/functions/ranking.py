@@ -50,7 +50,9 @@ def explode_recs(df: DataFrame, key: str, recs: str = "recs",
 def nest_recs(df: DataFrame, key: str, rank: str = "rank") -> DataFrame:
     """Pack ranked long rows into ``(key, recs)``, best first.
 
-    Only used after a top-k, so each collected list is bounded by ``k``.
+    Each key's whole list becomes one row, so this belongs after a top-k;
+    the one uncapped use (content lists) is the stored form its readers
+    expect.
     """
     packed = df.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct(F.col(rank).alias("r"), "mid",
@@ -58,3 +60,18 @@ def nest_recs(df: DataFrame, key: str, rank: str = "rank") -> DataFrame:
     return packed.select(key, F.transform(
         "ranked", lambda x: F.struct(x["mid"].alias("mid"),
                                      x["score"].alias("score"))).alias("recs"))
+
+
+# Key sets up to this many rows are broadcast to the tasks scanning a large
+# table; larger ones are left to a shuffle join.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``keys`` marked for broadcast when a count proves it small.
+
+    Request-derived key sets (movies on a page, users in a batch) grow with
+    the requests, not with the scanned table; counting them is one cheap
+    job, and above ``max_rows`` the join stays a shuffle join.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.functions.ranking import bounded_broadcast
 from cinerank.sources.tables import MOVIE_FIELDS
 
 
@@ -55,7 +56,9 @@ def mean_scores(ratings: DataFrame, mids: DataFrame | None = None,
     """Mean score per movie, optionally only for the movies in ``mids``.
 
     Restricting first turns a full aggregate into a semi-join filter on the
-    scan side, so only the wanted movies' ratings are shuffled.
+    scan side, so only the wanted movies' ratings are shuffled.  The wanted
+    set is often the end of a long plan, so it is not counted up front;
+    adaptive execution broadcasts it once its size is known at run time.
     """
     if mids is not None:
         ratings = ratings.join(mids.select("mid").distinct(), "mid", "left_semi")
@@ -93,7 +96,7 @@ def find_ratings(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     score of its latest rating (ties to the larger score)."""
     from cinerank.functions.columns import epoch_seconds
     keys = pairs.select("uid", "mid").distinct()
-    latest = (ratings.join(keys, ["uid", "mid"], "left_semi")
+    latest = (ratings.join(bounded_broadcast(keys), ["uid", "mid"], "left_semi")
               .groupBy("uid", "mid")
               .agg(F.max_by("score", F.struct(epoch_seconds("timestamp"),
                                                F.col("score"))).alias("score"),
@@ -105,14 +108,14 @@ def find_ratings(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def movie_tags(tags: DataFrame, mids: DataFrame) -> DataFrame:
     """Every tag row of the given movies, unchanged, repeats kept."""
-    return (tags.join(mids.select("mid").distinct(), "mid", "left_semi")
+    return (tags.join(bounded_broadcast(mids.select("mid").distinct()), "mid", "left_semi")
             .select("mid", "uid", "tag", "timestamp"))
 
 
 def user_movie_tags(tags: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every tag row whose ``(uid, mid)`` is one of the pairs."""
-    return (tags.join(pairs.select("uid", "mid").distinct(), ["uid", "mid"],
-                      "left_semi")
+    return (tags.join(bounded_broadcast(pairs.select("uid", "mid").distinct()),
+                      ["uid", "mid"], "left_semi")
             .select("uid", "mid", "tag", "timestamp"))
 
 
@@ -120,7 +123,7 @@ def user_rated_movies(ratings: DataFrame, catalog: DataFrame,
                       uids: DataFrame) -> DataFrame:
     """Each rating of the given users on a catalogue movie, with its name and
     the user's own score; repeated ratings stay repeated."""
-    mine = ratings.join(uids.select("uid").distinct(), "uid", "left_semi")
+    mine = ratings.join(bounded_broadcast(uids.select("uid").distinct()), "uid", "left_semi")
     return (mine.join(catalog.select("mid", "name"), "mid", "inner")
             .select("uid", "mid", "name", "score"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import epoch_seconds, first_word
-from cinerank.functions.ranking import rank_within, top_by_score
+from cinerank.functions.ranking import bounded_broadcast, rank_within, top_by_score
 
 # Blend weights of the item-similarity, more-like-this and live lists.
 HYBRID_WEIGHTS = {"item": 0.3, "content": 0.3, "live": 0.4}
@@ -22,7 +22,7 @@ SOURCE_ORDER = {"item": 0, "content": 1, "live": 2}
 def latest_rated(ratings: DataFrame, uids: DataFrame) -> DataFrame:
     """Each user's most recently rated movie (millisecond instants
     normalised; ties to the larger mid), for the given users only."""
-    return (ratings.join(uids.select("uid").distinct(), "uid", "left_semi")
+    return (ratings.join(bounded_broadcast(uids.select("uid").distinct()), "uid", "left_semi")
             .groupBy("uid")
             .agg(F.max_by("mid", F.struct(epoch_seconds("timestamp"), F.col("mid")))
                  .alias("latest_mid")))

@@ -72,7 +72,9 @@ def more_like_this_for(spark: SparkSession, root: str, seeds: DataFrame,
     """Movies resembling each seed movie in ``seeds (mid)``."""
     corpus = _corpus(spark, root)
     n_catalogue = corpus.count()
-    index = search.term_index(corpus)
+    # The index feeds a statistics action and the scoring plan; the
+    # checkpoint tokenises the corpus once.
+    index = search.term_index(corpus).checkpoint()
     return search.more_like_this(index, seeds, n_catalogue, n)
 
 
