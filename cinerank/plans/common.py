@@ -1,5 +1,5 @@
 """Table access shared by the end-to-end jobs, and SQL fragments shared by
-their reference queries."""
+their result queries."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def known_requests(spark: SparkSession, root: str,
     return resolve_requests(requests, profiles, profile_cols)
 
 
-# Reference SQL fragments (DuckDB dialect).  Each names what it computes.
+# Result SQL fragments (DuckDB dialect).  Each names what it computes.
 
 CATALOGUE_SQL = """catalogue AS (
   SELECT mid, max(name) AS name, max(descri) AS descri, max(timelong) AS timelong,

@@ -97,7 +97,7 @@ def wish_feed(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     return _feed_page(spark, root, "wish", seed)
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 def _stored_list_sql(name: str, table: str, key: str) -> str:
     return f"""{name}_flat AS (SELECT {key} AS key, unnest(recs) AS rec FROM {table}),

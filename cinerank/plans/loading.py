@@ -48,7 +48,7 @@ def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
     return landing.rejects(landing.parse_lines(lines))
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 _PARSED_SQL = r"""
 cleaned AS (SELECT line_id, file, line,

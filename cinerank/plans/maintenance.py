@@ -64,7 +64,7 @@ def deletions_job(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(os.path.join(out, "ratings"))
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 def java_hash_sql(x: str) -> str:
     """32-bit Java string hash of text ``x`` over UTF-16 code units."""

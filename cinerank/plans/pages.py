@@ -178,7 +178,7 @@ def holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("score") - F.col("prediction"), 2))).alias("rmse"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Result SQL (DuckDB) for the jobs above.
 
 REQUESTED_SQL = "requested AS (SELECT DISTINCT anchor_mid AS mid FROM feed_requests " \
                 "WHERE anchor_mid IS NOT NULL)"

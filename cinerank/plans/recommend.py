@@ -57,7 +57,7 @@ def lsh_item_similarity(spark: SparkSession, root: str, k: int = 20,
     return fx.lsh_item_similarity(fx.standin_item_factors(ratings), k, threshold)
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 STANDIN_FACTORS_SQL = """
 item_counts AS (

@@ -93,7 +93,7 @@ def search_page(spark: SparkSession, root: str) -> DataFrame:
                 "avg_score")
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 TOKENS_SQL = r"regexp_extract_all(lower({x}), '[\p{{L}}\p{{N}}]+')"
 

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import GENRES
-from cinerank.functions.ranking import explode_recs, nest_recs
+from cinerank.functions.columns import GENRES, round6
+from cinerank.functions.ranking import explode_recs, nest_recs, rank_within
 from cinerank.operators import catalogue as cat
 from cinerank.operators import lists, stats
 from cinerank.plans.common import (CATALOGUE_SQL, MEAN_SCORES_SQL, YEAR_MONTH_SQL,
@@ -104,8 +104,6 @@ def rating_statistics_job(spark: SparkSession, root: str,
     means = spark.read.parquet(os.path.join(out, "average_movies"))
     members = stats.genre_membership(movies)
     scored = members.join(means, "mid", "inner").withColumnRenamed("avg", "score")
-    from cinerank.functions.columns import round6
-    from cinerank.functions.ranking import rank_within
     top = rank_within(scored, ["genres"], [round6("score").desc(), F.col("mid").asc()], k)
     write_table(nest_recs(top, "genres"), os.path.join(out, "genres_top_movies"))
     nested = spark.read.parquet(os.path.join(out, "genres_top_movies"))
@@ -113,7 +111,7 @@ def rating_statistics_job(spark: SparkSession, root: str,
             .select("genres", "mid", "score", F.col("pos").cast("int").alias("rank")))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Result SQL (DuckDB) for the jobs above.
 
 RATING_COUNTS_SQL = "SELECT mid, count(*) AS count FROM ratings GROUP BY mid"
 

@@ -14,7 +14,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, duck, job, sql):
+def test_matches_result_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
 
 

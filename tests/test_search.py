@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, duck, job, sql):
+def test_matches_result_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
 
 
@@ -52,5 +52,5 @@ def test_blank_and_punctuation_queries_give_nothing(spark):
     assert got == [(3, 1)]
 
 
-def test_search_page_matches_reference_sql(spark, root, duck):
+def test_search_page_matches_result_sql(spark, root, duck):
     assert_same(sr.search_page(spark, root), duck, sr.SEARCH_PAGE_SQL)
