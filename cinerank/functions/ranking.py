@@ -75,3 +75,38 @@ def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     job, and above ``max_rows`` the join stays a shuffle join.
     """
     return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
+def ordered_positions(df: DataFrame, group: str, score: str, key: str,
+                      pos_col: str = "pos", bucket_bits: int = 12) -> DataFrame:
+    """Position of each row within its group by ``score`` descending, then
+    ``key`` ascending (``key`` unique within a group), with bounded windows.
+
+    A plain ranking window sorts a whole group in one task; here a row's
+    position is counted instead: rows of the group with a higher score, plus
+    rows with the same score in lower key buckets (``key >> bucket_bits``),
+    plus its number inside its own bucket.  Each window then spans at most
+    the distinct scores of a group, the buckets of a score, or
+    ``2 ** bucket_bits`` keys, so a group holding a third of all rows is
+    spread over many tasks.
+    """
+    by_score = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("_n"))
+    above = by_score.select(
+        group, score,
+        F.coalesce(F.sum("_n").over(
+            Window.partitionBy(group).orderBy(F.col(score).desc())
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_above"))
+    bucketed = df.withColumn("_bucket", F.shiftright(F.col(key), bucket_bits))
+    by_bucket = bucketed.groupBy(group, score, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = by_bucket.select(
+        group, score, "_bucket",
+        F.coalesce(F.sum("_n").over(
+            Window.partitionBy(group, score).orderBy("_bucket")
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"))
+    inside = F.row_number().over(Window.partitionBy(group, score, "_bucket").orderBy(key))
+    return (bucketed.withColumn("_inside", inside)
+            .join(above, [group, score])
+            .join(earlier, [group, score, "_bucket"])
+            .withColumn(pos_col, (F.col("_above") + F.col("_earlier") + F.col("_inside"))
+                        .cast("long"))
+            .drop("_bucket", "_inside", "_above", "_earlier"))
