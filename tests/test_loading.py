@@ -42,3 +42,29 @@ def test_line_rules(spark):
     assert movie.name == "Harbour Lights" and movie.directors == "C. Three"
     report = {r.file: (r.lines, r.loaded, r.rejected) for r in landing.load_report(parsed).collect()}
     assert report["ratings"] == (8, 2, 6)
+
+
+def test_text_files_load_or_fail(spark, tmp_path):
+    from cinerank.sources import text
+    good = tmp_path / "ratings_ok"
+    good.mkdir()
+    (good / "part.csv").write_text("1,7,4.5,1260759144\n2,7,3,1260759145\n")
+    df = text.load_ratings(spark, str(good))
+    assert sorted((r.uid, r.score) for r in df.collect()) == [(1, 4.5), (2, 3.0)]
+    bad = tmp_path / "ratings_bad"
+    bad.mkdir()
+    (bad / "part.csv").write_text("1,7,4.5,1260759144\nuid,mid,score,timestamp\n")
+    with pytest.raises(ValueError):
+        text.load_ratings(spark, str(bad))
+    typed, rejects = text.load_ratings(spark, str(bad), on_error="quarantine")
+    assert typed.count() == 1 and [r.line for r in rejects.collect()] == [
+        "uid,mid,score,timestamp"]
+    movies = tmp_path / "movies"
+    movies.mkdir()
+    (movies / "m.txt").write_text(
+        "7^ Harbour Lights ^A pilot.^98 minutes^March 3, 2004^2003^English^Drama^A^B\n")
+    assert text.load_movies(spark, str(movies)).first().name == "Harbour Lights"
+    tags = tmp_path / "tags"
+    tags.mkdir()
+    (tags / "t.csv").write_text("1,7, slow burn ,1260759200\n")
+    assert text.load_tags(spark, str(tags)).first().tag == "slow burn"
