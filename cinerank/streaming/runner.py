@@ -100,12 +100,13 @@ def process_batch(store: VersionedTables, batch: DataFrame, version: int,
         store.append_log("events", events, version)
     if "rejects" in outputs:
         store.append_log("rejects", parse.rejected_events(parsed), version)
-    stateful = outputs & {"writes", "recent", "counts", "lists"}
-    if stateful:
+    keep_writes = bool(outputs & {"writes", "counts", "lists"})
+    keep_recent = bool(outputs & {"recent", "lists"})
+    if keep_writes or keep_recent:
         prev = store.committed_before(version)
-        writes = store.read("writes", prev)
-        recent = store.read("recent", prev)
-        ratings = read_table(spark, tables_root, "ratings")
+        ratings = read_table(spark, tables_root, "ratings") if keep_writes else None
+        writes = store.read("writes", prev) if keep_writes else None
+        recent = store.read("recent", prev) if keep_recent else None
         if "counts" in outputs:
             store.write("counts", live.new_pair_counts(store.read("counts", prev), writes,
                                                        events, ratings), version)
@@ -113,8 +114,10 @@ def process_batch(store: VersionedTables, batch: DataFrame, version: int,
             edges = live.neighbour_edges(read_table(spark, tables_root, "movie_neighbours"))
             store.write("lists", live.refresh_lists(store.read("lists", prev), events, recent,
                                                     writes, ratings, edges), version)
-        store.write("writes", live.merge_writes(writes, events), version)
-        store.write("recent", live.update_recent(recent, events), version)
+        if keep_writes:
+            store.write("writes", live.merge_writes(writes, events), version)
+        if keep_recent:
+            store.write("recent", live.update_recent(recent, events), version)
     store.commit(version)
     events.unpersist()
     batch.unpersist()
