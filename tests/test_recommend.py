@@ -43,7 +43,8 @@ def test_item_similarity_small_blocks_match_brute_force(spark):
     vectors[500] = np.zeros(4)  # a zero vector pairs with nothing
     df = spark.createDataFrame([Row(mid=m, vec=[float(x) for x in v])
                                 for m, v in vectors.items()])
-    got = fx.item_similarity(df, k=5, threshold=0.8, block_size=16).collect()
+    got = fx.item_similarity(df, k=5, threshold=0.8, block_size=16,
+                             item_block_size=24).collect()
     by_src = {}
     for r in sorted(got, key=lambda r: (r.src_mid, r.rank)):
         by_src.setdefault(r.src_mid, []).append(r.mid)
@@ -60,7 +61,8 @@ def test_user_top_items_with_exclusions_small_blocks(spark):
     udf = spark.createDataFrame([Row(uid=u, vec=[float(x) for x in v]) for u, v in users.items()])
     idf = spark.createDataFrame([Row(mid=i, vec=[float(x) for x in v]) for i, v in items.items()])
     sdf = spark.createDataFrame([Row(uid=u, mid=i) for u, i in seen])
-    got = fx.user_top_items(udf, idf, k=4, exclude=sdf, block_size=8).collect()
+    got = fx.user_top_items(udf, idf, k=4, exclude=sdf, block_size=8,
+                            item_block_size=16).collect()
     by_user = {}
     for r in sorted(got, key=lambda r: (r.uid, r.rank)):
         by_user.setdefault(r.uid, []).append(r.mid)
