@@ -17,6 +17,7 @@ def test_matches_result_sql(spark, root, duck, job, sql):
 
 
 def test_line_rules(spark):
+    # made-up delivery lines for the test, some deliberately malformed
     lines = [
         (1, "ratings", "﻿1,7,4.5,1260759144\r"),
         (2, "ratings", "uid,mid,score,timestamp"),
@@ -46,6 +47,7 @@ def test_line_rules(spark):
 
 def test_text_files_load_or_fail(spark, tmp_path):
     from cinerank.sources import text
+    # made-up files for the test; the second holds a header line on purpose
     good = tmp_path / "ratings_ok"
     good.mkdir()
     (good / "part.csv").write_text("1,7,4.5,1260759144\n2,7,3,1260759145\n")

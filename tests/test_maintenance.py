@@ -26,6 +26,7 @@ def _t(s):
 
 
 def test_tag_then_untag_and_reverse(spark):
+    # made-up users and service actions for the test
     profiles = spark.createDataFrame([Row(username="ann", uid=1)])
     tags = spark.createDataFrame([Row(uid=1, mid=5, tag="old", timestamp=10),
                                   Row(uid=1, mid=5, tag="old", timestamp=11)],
@@ -41,6 +42,7 @@ def test_tag_then_untag_and_reverse(spark):
 
 
 def test_signup_then_preferences(spark):
+    # made-up sign-ups and preference changes for the test
     profiles = spark.createDataFrame(
         [Row(username="ann", uid=1, first=True, timestamp=0, pref_genres=None)],
         "username string, uid long, first boolean, timestamp long, pref_genres array<string>")
