@@ -25,47 +25,111 @@ OUTPUTS = ("forwarded", "quarantine", "events", "rejects", "writes", "recent", "
            "lists")
 
 
+# uid-keyed state is split into this many hash buckets; a micro-batch reads
+# and rewrites only the buckets of the users it touches.  The count is fixed
+# for the life of a state folder; size it to the cluster for large state.
+STATE_BUCKETS = 16
+
+# State tables keyed by user, stored per bucket.
+BUCKETED = {"writes", "recent", "lists"}
+
+
+def uid_bucket(uid: str = "uid", buckets: int = STATE_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(uid).cast("long")), F.lit(buckets)).cast("int")
+
+
 class VersionedTables:
-    """State tables under one folder, one partition per batch version."""
+    """State tables under one folder, one partition per batch version.
+
+    User-keyed state is further partitioned by a hash bucket of ``uid``; a
+    version holds only the buckets its batch touched, and a bucket's current
+    rows are those of the newest committed version that wrote it.  The
+    commit record of a version lists the buckets it wrote (bucket ``-1``
+    marks the commit itself), so the manifest of current versions is at
+    most one row per bucket.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = STATE_BUCKETS):
         self.spark = spark
         self.path = path
+        self.buckets = buckets
 
     def _dir(self, name: str) -> str:
         return os.path.join(self.path, name)
 
-    def committed_before(self, version: int) -> int | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.parquet(self._dir("_commits"))
+            return self.spark.read.parquet(self._dir("_commits"))
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
+
+    def committed_before(self, version: int) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
         return commits.where(F.col("version") < version).agg(F.max("version")).first()[0]
 
     def latest(self) -> int | None:
         return self.committed_before(2 ** 62)
 
-    def read(self, name: str, version: int | None) -> DataFrame:
+    def _manifest(self, before: int, buckets: list[int] | None) -> DataFrame | None:
+        """``(bucket, version)``: the newest committed version of each bucket
+        before ``before``; at most one row per bucket."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        live_buckets = commits.where((F.col("version") < before) & (F.col("bucket") >= 0))
+        if buckets is not None:
+            live_buckets = live_buckets.where(F.col("bucket").isin(buckets))
+        return live_buckets.groupBy("bucket").agg(F.max("version").alias("version"))
+
+    def read(self, name: str, version: int | None,
+             buckets: list[int] | None = None) -> DataFrame:
+        """State as of ``version`` (inclusive); for user-keyed state only the
+        given ``buckets`` when set."""
         schema = live.STATE_SCHEMAS[name]
+        empty = self.spark.createDataFrame([], schema)
         if version is None:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.parquet(self._dir(name))
-                .where(F.col("version") == version).select(*schema.fieldNames()))
+            return empty
+        if name not in BUCKETED:
+            return (self.spark.read.parquet(self._dir(name))
+                    .where(F.col("version") == version).select(*schema.fieldNames()))
+        manifest = self._manifest(version + 1, buckets)
+        if manifest is None:
+            return empty
+        try:
+            stored = self.spark.read.parquet(self._dir(name))
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return empty
+            raise
+        return (stored.join(F.broadcast(manifest), ["bucket", "version"])
+                .select(*schema.fieldNames()))
 
     def write(self, name: str, df: DataFrame, version: int) -> None:
-        (df.withColumn("version", F.lit(version))
+        out = df.withColumn("version", F.lit(version))
+        cols = ["version"]
+        if name in BUCKETED:
+            # One task per bucket writes one file per bucket.
+            out = (out.withColumn("bucket", uid_bucket("uid", self.buckets))
+                   .repartition("bucket"))
+            cols = ["bucket", "version"]
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*cols).parquet(self._dir(name)))
+
+    def commit(self, version: int, buckets: list[int]) -> None:
+        rows = self.spark.createDataFrame([(b,) for b in [-1] + list(buckets)], "bucket int")
+        (rows.withColumn("version", F.lit(version))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self._dir(name)))
-
-    def commit(self, version: int) -> None:
-        self.write("_commits", self.spark.range(1).select(F.lit(True).alias("done")),
-                   version)
+         .partitionBy("version").parquet(self._dir("_commits")))
 
     def append_log(self, name: str, df: DataFrame, version: int) -> None:
         """Per-batch output rows, replaced as a whole when a batch replays."""
-        self.write(name, df, version)
+        (df.withColumn("version", F.lit(version))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(self._dir(name)))
 
     def read_log(self, name: str, upto: int | None) -> DataFrame:
         if upto is None:
@@ -102,36 +166,43 @@ def process_batch(store: VersionedTables, batch: DataFrame, version: int,
         store.append_log("rejects", parse.rejected_events(parsed), version)
     keep_writes = bool(outputs & {"writes", "counts", "lists"})
     keep_recent = bool(outputs & {"recent", "lists"})
-    if keep_writes or keep_recent:
+    # The buckets of this batch's users: at most STATE_BUCKETS numbers.
+    touched = [r[0] for r in events.select(uid_bucket("uid", store.buckets)).distinct()
+               .collect()]
+    if (keep_writes or keep_recent) and touched:
         prev = store.committed_before(version)
         ratings = read_table(spark, tables_root, "ratings") if keep_writes else None
-        writes = store.read("writes", prev) if keep_writes else None
-        recent = store.read("recent", prev) if keep_recent else None
+        writes = store.read("writes", prev, touched) if keep_writes else None
+        recent = store.read("recent", prev, touched) if keep_recent else None
         if "counts" in outputs:
             store.write("counts", live.new_pair_counts(store.read("counts", prev), writes,
                                                        events, ratings), version)
         if "lists" in outputs:
             edges = live.neighbour_edges(read_table(spark, tables_root, "movie_neighbours"))
-            store.write("lists", live.refresh_lists(store.read("lists", prev), events, recent,
-                                                    writes, ratings, edges), version)
+            store.write("lists", live.refresh_lists(store.read("lists", prev, touched), events,
+                                                    recent, writes, ratings, edges), version)
         if keep_writes:
             store.write("writes", live.merge_writes(writes, events), version)
         if keep_recent:
             store.write("recent", live.update_recent(recent, events), version)
-    store.commit(version)
+    elif "counts" in outputs:
+        prev = store.committed_before(version)
+        store.write("counts", store.read("counts", prev), version)
+    store.commit(version, touched if (keep_writes or keep_recent) else [])
     events.unpersist()
     batch.unpersist()
 
 
 def run_live(spark: SparkSession, log_dir: str, out: str, outputs: set[str],
              tables_root: str | None = None, pattern: str = "rating_log.parquet",
-             max_files_per_trigger: int | None = None) -> VersionedTables:
+             max_files_per_trigger: int | None = None,
+             state_buckets: int = STATE_BUCKETS) -> VersionedTables:
     """Run the live path over everything now in ``log_dir`` and stop.
 
     ``out`` holds the stream checkpoint and the versioned tables; running
     again with the same ``out`` continues after the last committed batch.
     """
-    store = VersionedTables(spark, os.path.join(out, "tables"))
+    store = VersionedTables(spark, os.path.join(out, "tables"), state_buckets)
     query = (log_stream(spark, log_dir, pattern, max_files_per_trigger)
              .writeStream
              .foreachBatch(lambda df, batch_id: process_batch(store, df, batch_id,
