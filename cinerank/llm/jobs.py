@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import decontamination, language_id, licenses, packing, sharding, simhash
+from cinerank.llm import decontamination, language_id, licenses, packing, sharding, simhash, substrings
 from cinerank.llm.common import read
 
 
@@ -47,3 +47,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = docs.withColumn("held_out", language_id.is_held_out())
     model = language_id.train(docs.where("doc_id is not null and not held_out"))
     return language_id.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that repeat."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return substrings.without_repeats(docs, keep_text=False)
