@@ -68,8 +68,8 @@ def shared_windows(docs: DataFrame, items: DataFrame, key: str = "text_key", win
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """How much of each document (doc_id, text) stands in ``benchmark``
     (item_id, text): doc_id, n_words, n_hit (words inside any shared window),
-    n_items, items_sha256 (of the sorted item ids, comma-joined) and
-    contaminated.
+    n_items, items_sha256 (of the sorted item ids, comma-joined), contaminated and
+    text_key (the text's MD5).
 
     A null text has no words and is clean.  Equal texts are answered alike,
     repeated rows each give a row, and an item that stands twice counts once.
@@ -89,4 +89,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-                    F.col("n_hit").isNotNull().alias("contaminated")))
+                    F.col("n_hit").isNotNull().alias("contaminated"), "text_key"))

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import decontamination, language_id, licenses, packing, sharding, simhash, substrings
+from cinerank.llm import decontamination, language_id, licenses, packing, quality, sharding, simhash, substrings
 from cinerank.llm.common import read
 
 
@@ -53,3 +53,8 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that repeat."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return substrings.without_repeats(docs, keep_text=False)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted ones, and whether to keep it."""
+    return quality.classify(read(spark, root, "documents"), read(spark, root, "labels"))

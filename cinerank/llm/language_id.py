@@ -125,18 +125,21 @@ def train(labelled: DataFrame, per_language: int = 600, seed: int = 7) -> Langua
     return LanguageModel(x, rows["lang"].to_numpy(dtype=object))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole text
-    alone.  A text that is null or has no letter gives ``und`` and 0, and so
-    does every text if the model has seen no language.  Columns of ``docs``
-    with these names are replaced."""
+def guess(model: LanguageModel, text: Column | str = "text") -> Column:
+    """(lang_pred, score) of a whole text: ``und`` and 0 if it is null or has no
+    letter, or if the model has seen no language."""
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             langs, scores = model.predict(list(texts))
             yield pd.DataFrame({"lang_pred": langs, "score": scores.astype(float)})
 
-    guess = F.pandas_udf(predict, "lang_pred string, score double")
-    out = docs.drop("lang_pred", "score").withColumn("_guess", guess("text"))
+    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the text alone.
+    Columns of ``docs`` with these names are replaced."""
+    out = docs.drop("lang_pred", "score").withColumn("_guess", guess(model))
     return out.select("*", "_guess.lang_pred", "_guess.score").drop("_guess")
 
 

@@ -127,6 +127,16 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     return pairs.where(_near(F.col("a"), F.col("b"), distance)).distinct().union(_crowded_links(crowd))
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's doc_id, text digest and fingerprint ``f``; and the ``root``
+    of every distinct fingerprint's group."""
+    slim = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    prints = written(with_fingerprint(slim, shingle).select("doc_id", "digest", F.col("fingerprint").alias("f")), "prints")
+    distinct = prints.select("f").distinct()
+    roots = connected_components(fingerprint_links(distinct, distance)).withColumnRenamed("node", "f")
+    return prints, distinct.join(roots, "f", "left").select("f", F.coalesce("root", "f").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Returns doc_id, fingerprint (16 lowercase hex digits) and component_id:
     the smallest doc_id that links of at most ``distance`` bits reach, the
@@ -135,11 +145,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3)
     Null and empty texts have fingerprint zero and link like any other;
     repeated rows each give a row.
     """
-    prints = written(with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", F.col("fingerprint").alias("f")), "prints")
-    distinct = prints.groupBy("f").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(fingerprint_links(distinct.select("f"), distance))
-    named = distinct.join(roots, distinct["f"] == roots["node"], "left").select(
-        "f", "least", F.coalesce("root", "f").alias("root"))
-    least = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (prints.join(named.select("f", "root").join(least, "root"), "f")
-            .select("doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id"))
+    prints, roots = _grouped(docs, shingle, distance)
+    least = prints.groupBy("f").agg(F.min("doc_id").alias("least")).join(roots, "f")
+    least = roots.join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+    return prints.join(least, "f").select("doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of ``docs``, whole, that stand for their group of
+    near-duplicates: one each, that with the smallest doc_id (null last)."""
+    prints, roots = _grouped(docs, shingle, distance)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
+    # Fingerprints first, then groups: a group of any size is a few partial rows.
+    chosen = (prints.groupBy("f").agg(first).join(roots, "f").groupBy("root").agg(F.min("first").alias("first"))
+              .select(F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest")))
+    keyed = docs.withColumn("_text", F.md5(F.coalesce("text", F.lit(""))))
+    kept = keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["_id"]) & (keyed["_text"] == chosen["_digest"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")

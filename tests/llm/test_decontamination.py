@@ -38,7 +38,7 @@ def test_matches_a_plain_search(spark, docs, rows, short):
         items += [(20, "One"), (21, "two words"), (22, "ab ab ab"), (23, " ".join(text[7].split()[3:10]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = contamination(docs, benchmark).collect()
-    assert sorted(repr(tuple(r)) for r in got) == sorted(plain(rows, items))
+    assert sorted(repr(tuple(r)[:6]) for r in got) == sorted(plain(rows, items))
     assert any(r.contaminated for r in got)
 
 
