@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.licenses import WORD, words
+from cinerank.llm.licenses import words
 
 WINDOW = 10
 
@@ -28,7 +28,7 @@ def _fingerprints(texts: DataFrame, key: str, span: int) -> DataFrame:
     """(key, gram): fingerprints such that any ``span`` words shared by two
     texts give both at least one in common."""
     k = (span + 1) // 2
-    return (texts.select(key, _grams("words", k).alias("grams")).where("grams is not null")
+    return (texts.select(key, words(F.col("text")).alias("words")).select(key, _grams("words", k).alias("grams")).where("grams is not null")
             .select(key, F.explode(_winnowed("grams", span - k + 1)).alias("gram")))
 
 
@@ -36,10 +36,11 @@ def shared_windows(docs: DataFrame, items: DataFrame, key: str = "text_key", win
     """(key, start, span, item_id): where ``span`` words of a document equal a
     window of an item; ``span`` is ``window``, or all words of a shorter item.
 
-    ``docs`` has key and words, ``items`` item_id and words.  Documents and
+    ``docs`` has key and text, ``items`` item_id and text.  Documents and
     items are joined on winnowed fingerprints; each hit is then extended to
     all windows that hold it, and those are compared word for word.
     """
+    items = items.withColumn("words", words(F.col("text")))
     spans = [r["span"] for r in items.where("size(words) > 0")
              .select(F.least(F.size("words"), F.lit(window)).alias("span")).distinct().collect()]
     found = None
@@ -53,7 +54,7 @@ def shared_windows(docs: DataFrame, items: DataFrame, key: str = "text_key", win
         starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(
             F.greatest(i - (span - k), F.lit(0)), F.least(i, F.size("words") - span)))))
         run = lambda s: F.array_join(F.slice(F.col("words"), s + 1, span), " ")
-        near = (docs.join(hits, key).withColumn("grams", _grams("words", k))
+        near = (docs.join(hits, key).withColumn("words", words(F.col("text"))).withColumn("grams", _grams("words", k))
                 .select(key, F.explode(F.transform(starts, lambda s: F.struct(s.alias("start"), run(s).alias("run")))).alias("w"))
                 .select(key, "w.start", "w.run"))
         windows = own.select("item_id", F.explode(F.transform(
@@ -75,16 +76,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     repeated rows each give a row, and an item that stands twice counts once.
     """
     keyed = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
-    items = benchmark.select(F.col("item_id").cast("string"), F.coalesce(words(F.col("text")), F.array()).alias("words"))
-    found = shared_windows(keyed.select("text_key", F.coalesce(words(F.col("text")), F.array()).alias("words")), items, window=window)
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    found = shared_windows(keyed.select("text_key", "text"), items, window=window)
     end = F.col("start") + F.col("span")
     before = Window.partitionBy("text_key").orderBy("start", "span").rowsBetween(Window.unboundedPreceding, -1)
     covered = (found.select("text_key", "start", "span").distinct()
                .withColumn("covered", F.coalesce(F.max(end).over(before), F.lit(0)))
                .groupBy("text_key").agg(F.sum(F.greatest(end - F.greatest("start", "covered"), F.lit(0))).alias("n_hit")))
     named = found.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    return (keyed.select("doc_id", "text_key", size.cast("long").alias("n_words"))
+    return (keyed.select("doc_id", "text_key", F.size(words(F.col("text"))).cast("long").alias("n_words"))
             .join(covered.join(named, "text_key"), "text_key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Runs of letters, digits and non-ASCII characters; A-Z counts as a-z.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: ASCII characters other than letters and digits part words.
+_GAPS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 #: Phrases, as words in a row, and the label that each stands for.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -31,13 +32,11 @@ TEMPLATES = {
 }
 
 
-def _lower(text: Column) -> Column:
-    """A-Z to a-z and nothing else."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(_lower(text), F.lit(WORD), F.lit(0))
+    """Runs of letters, digits and non-ASCII characters, with A-Z as a-z; none
+    for a null text."""
+    plain = F.translate(F.coalesce(text, F.lit("")), _UPPER + _GAPS, _UPPER.lower() + " " * len(_GAPS))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _phrase_places(found: Column, phrase: str) -> Column:
@@ -57,7 +56,7 @@ def phrase_hits(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame
     maybe = "(?i)" + "|".join(gap.join(p.split()) for p in phrases)
     found = words(F.col("text"))
     places = F.concat(*[_labelled(_phrase_places(found, p), label) for p, label in phrases.items()])
-    return docs.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
+    return docs.withColumn("n_words", F.size(found).cast("long")).withColumn(
         "places", F.when(F.col("text").rlike(maybe), places))
 
 
