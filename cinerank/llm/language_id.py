@@ -95,15 +95,16 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         known = [k for k, t in enumerate(texts) if t and LETTER.search(t)]
         langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        if known and self.families.labels:
-            x = np.array([features(texts[k]) for k in known])
+        for at in range(0, len(known) if self.families.labels else 0, 256):  # bounds the feature matrix
+            some = np.array(known[at:at + 256])
+            x = np.array([features(texts[k]) for k in some])
             family, sure = self.families.predict(x)
             for f, name in enumerate(self.families.labels):
                 of = np.flatnonzero(family == f)
                 if len(of):
                     member, own = self.members[name].predict(x[of])
-                    for k, m, s in zip(of, member, sure[of] * own, strict=True):
-                        langs[known[k]], scores[known[k]] = self.members[name].labels[m], s
+                    for k, m, s in zip(some[of], member, sure[of] * own, strict=True):
+                        langs[k], scores[k] = self.members[name].labels[m], s
         return langs, scores
 
 
