@@ -62,21 +62,6 @@ def nest_recs(df: DataFrame, key: str, rank: str = "rank") -> DataFrame:
                                      x["score"].alias("score"))).alias("recs"))
 
 
-# Key sets up to this many rows are broadcast to the tasks scanning a large
-# table; larger ones are left to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``keys`` marked for broadcast when a count proves it small.
-
-    Request-derived key sets (movies on a page, users in a batch) grow with
-    the requests, not with the scanned table; counting them is one cheap
-    job, and above ``max_rows`` the join stays a shuffle join.
-    """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
-
-
 def ordered_positions(df: DataFrame, group: str, score: str, key: str,
                       pos_col: str = "pos", bucket_bits: int = 12) -> DataFrame:
     """Position of each row within its group by ``score`` descending, then

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.ranking import bounded_broadcast
 from cinerank.sources.tables import MOVIE_FIELDS
 
 
@@ -41,6 +40,27 @@ def resolve_requests(requests: DataFrame, profiles: DataFrame,
                          "username", "inner")
 
 
+def resolve_uids(profiles: DataFrame, uids: DataFrame) -> DataFrame:
+    """The profile behind each distinct ``uid``, with an existence flag.
+
+    Usernames can share a uid; then the profile that registered first counts,
+    ties by username.
+    """
+    first = F.min_by(F.struct("username", "first", "pref_genres"), F.struct("timestamp", "username"))
+    found = profiles.groupBy("uid").agg(first.alias("p"))
+    return (uids.select("uid").distinct().join(found, "uid", "left")
+            .select("uid", F.col("p").isNotNull().alias("found"), "p.username", "p.first",
+                    "p.pref_genres"))
+
+
+def tag_popularity(tags: DataFrame) -> DataFrame:
+    """Distinct users per movie and tag, after outer white space is removed
+    and case folded; blank tags are left out."""
+    clean = F.lower(F.regexp_replace("tag", r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    return (tags.select("mid", clean.alias("tag"), "uid").where("tag <> ''")
+            .groupBy("mid", "tag").agg(F.countDistinct("uid").alias("users")))
+
+
 def resolve_users(profiles: DataFrame, usernames: DataFrame) -> DataFrame:
     """Profiles for each distinct username, with an existence flag."""
     names = usernames.select("username").distinct()
@@ -55,14 +75,12 @@ def mean_scores(ratings: DataFrame, mids: DataFrame | None = None,
                 name: str = "avg") -> DataFrame:
     """Mean score per movie, optionally only for the movies in ``mids``.
 
-    Restricting first turns a full aggregate into a semi-join filter on the
-    scan side, so only the wanted movies' ratings are shuffled.  The wanted
-    set is often the end of a long plan, so it is not counted up front;
-    adaptive execution broadcasts it once its size is known at run time.
+    Averages come first, so the shuffle carries one partial row per movie and
+    input partition, however many ratings a movie has.  Where the wanted set
+    is small enough to broadcast, the optimizer moves it below the aggregate.
     """
-    if mids is not None:
-        ratings = ratings.join(mids.select("mid").distinct(), "mid", "left_semi")
-    return ratings.groupBy("mid").agg(F.avg("score").alias(name))
+    means = ratings.groupBy("mid").agg(F.avg("score").alias(name))
+    return means if mids is None else means.join(mids.select("mid").distinct(), "mid", "left_semi")
 
 
 def movie_details(catalog: DataFrame, ratings: DataFrame,
@@ -96,7 +114,7 @@ def find_ratings(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     score of its latest rating (ties to the larger score)."""
     from cinerank.functions.columns import epoch_seconds
     keys = pairs.select("uid", "mid").distinct()
-    latest = (ratings.join(bounded_broadcast(keys), ["uid", "mid"], "left_semi")
+    latest = (ratings.join(keys, ["uid", "mid"], "left_semi")
               .groupBy("uid", "mid")
               .agg(F.max_by("score", F.struct(epoch_seconds("timestamp"),
                                                F.col("score"))).alias("score"),
@@ -108,13 +126,13 @@ def find_ratings(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def movie_tags(tags: DataFrame, mids: DataFrame) -> DataFrame:
     """Every tag row of the given movies, unchanged, repeats kept."""
-    return (tags.join(bounded_broadcast(mids.select("mid").distinct()), "mid", "left_semi")
+    return (tags.join(mids.select("mid").distinct(), "mid", "left_semi")
             .select("mid", "uid", "tag", "timestamp"))
 
 
 def user_movie_tags(tags: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every tag row whose ``(uid, mid)`` is one of the pairs."""
-    return (tags.join(bounded_broadcast(pairs.select("uid", "mid").distinct()),
+    return (tags.join(pairs.select("uid", "mid").distinct(),
                       ["uid", "mid"], "left_semi")
             .select("uid", "mid", "tag", "timestamp"))
 
@@ -123,7 +141,7 @@ def user_rated_movies(ratings: DataFrame, catalog: DataFrame,
                       uids: DataFrame) -> DataFrame:
     """Each rating of the given users on a catalogue movie, with its name and
     the user's own score; repeated ratings stay repeated."""
-    mine = ratings.join(bounded_broadcast(uids.select("uid").distinct()), "uid", "left_semi")
+    mine = ratings.join(uids.select("uid").distinct(), "uid", "left_semi")
     return (mine.join(catalog.select("mid", "name"), "mid", "inner")
             .select("uid", "mid", "name", "score"))
 

@@ -69,8 +69,7 @@ def apply_user_changes(profiles: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def _tag_actions(actions: DataFrame, profiles: DataFrame) -> DataFrame:
-    return (actions.where(F.col("action").isin("tag", "untag")
-                          & F.col("mid").isNotNull() & F.col("value").isNotNull())
+    return (actions.where(F.col("action").isin("tag", "untag"))
             .join(profiles.select("username", "uid"), "username")
             .select("uid", "mid", F.col("value").alias("tag"), "action", "at", "action_id"))
 
@@ -86,9 +85,16 @@ def apply_tag_changes(tags: DataFrame, profiles: DataFrame,
     acts = _tag_actions(actions, profiles)
     last_untag = (acts.where(F.col("action") == "untag")
                   .groupBy("uid", "mid", "tag").agg(F.max(_order()).alias("removed")))
-    kept = tags.join(last_untag, ["uid", "mid", "tag"], "left_anti")
-    added = (acts.where(F.col("action") == "tag")
-             .join(last_untag, ["uid", "mid", "tag"], "left")
+    gone = last_untag.select(*[F.col(c).alias(f"gone_{c}") for c in ("uid", "mid", "tag")], "removed")
+
+    def same(table: DataFrame) -> Column:
+        """Equal keys; a missing movie or text equals another."""
+        return ((table["uid"] == gone["gone_uid"]) & table["mid"].eqNullSafe(gone["gone_mid"])
+                & table["tag"].eqNullSafe(gone["gone_tag"]))
+
+    kept = tags.join(gone, same(tags), "left_anti")
+    new = acts.where(F.col("action") == "tag")
+    added = (new.join(gone, same(new), "left")
              .where(F.col("removed").isNull() | (_order() > F.col("removed")))
              .select("uid", "mid", "tag", F.unix_seconds("at").alias("timestamp")))
     return kept.select("uid", "mid", "tag", "timestamp").unionByName(added)
@@ -98,7 +104,7 @@ def append_corpus_tags(corpus: DataFrame, tags: DataFrame, profiles: DataFrame,
                        actions: DataFrame) -> DataFrame:
     """Append ``|tag`` to each movie's corpus text for every applied tag
     addition, in action order (or set it when the text is null)."""
-    acts = _tag_actions(actions, profiles).where(F.col("action") == "tag")
+    acts = _tag_actions(actions, profiles).where("action = 'tag' AND tag IS NOT NULL")
     per_movie = (acts.groupBy("mid")
                  .agg(F.array_sort(F.collect_list(F.struct(_order().alias("o"),
                                                            F.col("tag")))).alias("new")))

@@ -63,6 +63,17 @@ def genre_membership(movies: DataFrame, genres: list[str] = GENRES) -> DataFrame
             .distinct())
 
 
+def user_genre_affinity(movies: DataFrame, ratings: DataFrame,
+                        genres: list[str] = GENRES) -> DataFrame:
+    """Each user's number of ratings and mean score per genre name.
+
+    A movie's genre names travel as one array, so ratings are joined once.
+    """
+    names = genre_membership(movies, genres).groupBy("mid").agg(F.collect_set("genres").alias("names"))
+    return (ratings.join(names, "mid").select("uid", "score", F.explode("names").alias("genres"))
+            .groupBy("uid", "genres").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg_score")))
+
+
 def genre_top_movies(movies: DataFrame, ratings: DataFrame, k: int = 10,
                      genres: list[str] = GENRES) -> DataFrame:
     """Each genre's ``k`` best rated catalogue movies.

@@ -102,14 +102,16 @@ FROM current c LEFT JOIN agg a USING (username)"""
 TAG_WRITES_SQL = """
 WITH acts AS (SELECT p.uid, a.mid, a.value AS tag, a.action, a."at", a.action_id
               FROM service_actions a JOIN user_profiles p USING (username)
-              WHERE a.action IN ('tag', 'untag') AND a.mid IS NOT NULL AND a.value IS NOT NULL),
+              WHERE a.action IN ('tag', 'untag')),
 last_untag AS (SELECT uid, mid, tag, max({'t': "at", 'id': action_id}) AS removed FROM acts
                WHERE action = 'untag' GROUP BY ALL),
 kept AS (SELECT t.uid, t.mid, t.tag, t.timestamp FROM tags t
          WHERE NOT EXISTS (SELECT 1 FROM last_untag l
-                           WHERE l.uid = t.uid AND l.mid = t.mid AND l.tag = t.tag)),
+                           WHERE l.uid = t.uid AND l.mid IS NOT DISTINCT FROM t.mid
+                             AND l.tag IS NOT DISTINCT FROM t.tag)),
 added AS (SELECT a.uid, a.mid, a.tag, CAST(floor(epoch_us(a."at") / 1000000) AS BIGINT) AS timestamp
-          FROM acts a LEFT JOIN last_untag l USING (uid, mid, tag)
+          FROM acts a LEFT JOIN last_untag l ON l.uid = a.uid AND l.mid IS NOT DISTINCT FROM a.mid
+            AND l.tag IS NOT DISTINCT FROM a.tag
           WHERE a.action = 'tag' AND (l.removed IS NULL OR {'t': a."at", 'id': a.action_id} > l.removed))
 SELECT * FROM kept UNION ALL SELECT * FROM added"""
 

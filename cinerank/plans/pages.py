@@ -64,6 +64,18 @@ def resolve_users(spark: SparkSession, root: str) -> DataFrame:
     return cat.resolve_users(profiles, requests)
 
 
+def resolve_users_by_uid(spark: SparkSession, root: str) -> DataFrame:
+    """The profile behind each user id in the ratings table."""
+    ratings, profiles = load(spark, root, "ratings", "user_profiles")
+    return cat.resolve_uids(profiles, ratings)
+
+
+def tag_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """How many users gave each movie a tag, spelling variants merged."""
+    (tags,) = load(spark, root, "tags")
+    return cat.tag_popularity(tags)
+
+
 def user_rated_movies(spark: SparkSession, root: str) -> DataFrame:
     """Every catalogue movie each requesting user rated, with their score."""
     movies, ratings = load(spark, root, "movies", "ratings")
@@ -214,6 +226,18 @@ USER_MOVIE_TAGS_SQL = f"""
 WITH {ANCHOR_PAIRS_SQL}
 SELECT t.uid, t.mid, t.tag, t.timestamp FROM tags t JOIN pairs USING (uid, mid)"""
 
+RESOLVE_USERS_BY_UID_SQL = """
+WITH first_profile AS (
+  SELECT * FROM user_profiles
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY timestamp, username) = 1)
+SELECT r.uid, p.uid IS NOT NULL AS found, p.username, p.first, p.pref_genres
+FROM (SELECT DISTINCT uid FROM ratings) r LEFT JOIN first_profile p USING (uid)"""
+
+TAG_POPULARITY_SQL = """
+WITH clean AS (
+  SELECT mid, lower(regexp_replace(tag, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) AS tag, uid FROM tags)
+SELECT mid, tag, count(DISTINCT uid) AS users FROM clean WHERE tag <> '' GROUP BY mid, tag"""
+
 RESOLVE_USERS_SQL = """
 SELECT n.username, p.username IS NOT NULL AS found, p.uid, p.first, p.pref_genres
 FROM (SELECT DISTINCT username FROM feed_requests) n

@@ -81,6 +81,12 @@ def movie_tag_sets(spark: SparkSession, root: str) -> DataFrame:
     return cat.movie_tag_sets(tags)
 
 
+def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's mean rating per genre name."""
+    movies, ratings = load(spark, root, "movies", "ratings")
+    return stats.user_genre_affinity(movies, ratings)
+
+
 def rating_statistics_job(spark: SparkSession, root: str,
                           out: str | None = None, k: int = 10) -> DataFrame:
     """The nightly statistics job.
@@ -137,6 +143,13 @@ WITH {GENRE_NAMES_SQL}
 SELECT DISTINCT g.genres, m.mid FROM movies m
 JOIN genre_names g ON contains(lower(m.genres), lower(g.genres))"""
 
+USER_GENRE_AFFINITY_SQL = f"""
+WITH {GENRE_NAMES_SQL},
+members AS (SELECT DISTINCT g.genres, m.mid FROM genre_names g JOIN movies m
+            ON contains(lower(m.genres), lower(g.genres)))
+SELECT r.uid, m.genres, count(*) AS n, avg(r.score) AS avg_score
+FROM ratings r JOIN members m USING (mid) GROUP BY r.uid, m.genres"""
+
 GENRE_TOP_MOVIES_SQL = f"""
 WITH {GENRE_NAMES_SQL}, {MEAN_SCORES_SQL},
 members AS (SELECT DISTINCT g.genres, m.mid FROM movies m

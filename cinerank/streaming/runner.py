@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from cinerank.sources.tables import SCHEMAS, read_table
 from cinerank.streaming import live, parse
@@ -94,18 +95,12 @@ class VersionedTables:
         if version is None:
             return empty
         if name not in BUCKETED:
-            return (self.spark.read.parquet(self._dir(name))
+            return (self._stored(name, schema)
                     .where(F.col("version") == version).select(*schema.fieldNames()))
         manifest = self._manifest(version + 1, buckets)
         if manifest is None:
             return empty
-        try:
-            stored = self.spark.read.parquet(self._dir(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return empty
-            raise
-        return (stored.join(F.broadcast(manifest), ["bucket", "version"])
+        return (self._stored(name, schema).join(F.broadcast(manifest), ["bucket", "version"])
                 .select(*schema.fieldNames()))
 
     def write(self, name: str, df: DataFrame, version: int) -> None:
@@ -131,21 +126,44 @@ class VersionedTables:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self._dir(name)))
 
-    def read_log(self, name: str, upto: int | None) -> DataFrame:
-        if upto is None:
-            return None
-        return (self.spark.read.parquet(self._dir(name))
-                .where(F.col("version") <= upto).drop("version"))
+    def _stored(self, name: str, schema: StructType) -> DataFrame:
+        """Rows of every version, by declared types: batches without rows leave
+        no file to take them from."""
+        full = StructType([*schema.fields, StructField("version", LongType()),
+                           StructField("bucket", IntegerType())])
+        try:
+            return self.spark.read.schema(full).parquet(self._dir(name))
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return self.spark.createDataFrame([], full)
+            raise
+
+    def read_log(self, name: str, upto: int, schema: StructType) -> DataFrame:
+        return self._stored(name, schema).where(F.col("version") <= upto).drop("version", "bucket")
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
 def log_stream(spark: SparkSession, log_dir: str, pattern: str = "rating_log.parquet",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The service log under ``log_dir`` as a stream, new files in order."""
-    reader = (spark.readStream.schema(SCHEMAS["rating_log"])
-              .option("pathGlobFilter", pattern))
+               max_files_per_trigger: int | None = None, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """The service log under ``log_dir`` as a stream, new files in order.
+
+    ``pattern`` names a folder of part files, or the log files themselves.
+    Other formats and sources are read with ``fmt`` and ``options``.
+    """
+    reader = spark.readStream.schema(SCHEMAS["rating_log"]).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(log_dir)
+    folder = f"{log_dir}/{pattern}"
+    if "*" not in pattern and _is_folder(spark, folder):
+        return reader.format(fmt).load(folder)
+    return reader.option("pathGlobFilter", pattern).format(fmt).load(log_dir)
 
 
 def process_batch(store: VersionedTables, batch: DataFrame, version: int,

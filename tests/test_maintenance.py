@@ -41,6 +41,19 @@ def test_tag_then_untag_and_reverse(spark):
     assert got == [(1, 8, "y")]
 
 
+def test_tags_without_movie_or_text(spark):
+    # made-up users and service actions for the test
+    profiles = spark.createDataFrame([Row(username="ann", uid=1)])
+    tags = spark.createDataFrame([(1, None, "old", 10), (1, 5, None, 11)],
+                                 "uid long, mid long, tag string, timestamp long")
+    actions = spark.createDataFrame([
+        (1, _t(1), "tag", "ann", None, "x"), (2, _t(2), "tag", "ann", 7, None),
+        (3, _t(3), "untag", "ann", None, "old"), (4, _t(4), "tag", "ann", 8, None),
+        (5, _t(5), "untag", "ann", 8, None)], ACTIONS)
+    got = {(r.uid, r.mid, r.tag) for r in mt.apply_tag_changes(tags, profiles, actions).collect()}
+    assert got == {(1, 5, None), (1, None, "x"), (1, 7, None)}
+
+
 def test_signup_then_preferences(spark):
     # made-up sign-ups and preference changes for the test
     profiles = spark.createDataFrame(

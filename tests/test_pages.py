@@ -13,6 +13,8 @@ CASES = [
     (pg.movie_tags, pg.MOVIE_TAGS_SQL),
     (pg.user_movie_tags, pg.USER_MOVIE_TAGS_SQL),
     (pg.resolve_users, pg.RESOLVE_USERS_SQL),
+    (pg.resolve_users_by_uid, pg.RESOLVE_USERS_BY_UID_SQL),
+    (pg.tag_popularity, pg.TAG_POPULARITY_SQL),
     (pg.user_rated_movies, pg.USER_RATED_MOVIES_SQL),
     (pg.username_uid_collisions, pg.USERNAME_UID_COLLISIONS_SQL),
     (pg.hydrate_recs, pg.HYDRATE_RECS_SQL),

@@ -16,6 +16,7 @@ CASES = [
     (st.newest_movies, st.NEWEST_MOVIES_SQL),
     (st.newest_movies_lexical, st.NEWEST_MOVIES_LEXICAL_SQL),
     (st.movie_tag_sets, st.MOVIE_TAG_SETS_SQL),
+    (st.user_genre_affinity, st.USER_GENRE_AFFINITY_SQL),
     (st.rating_statistics_job, st.GENRE_TOP_MOVIES_SQL),
 ]
 
