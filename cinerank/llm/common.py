@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 from cinerank.session import materialize
 
 ROWS_PER_RUN = 50_000
+TEXTS_PER_BATCH = 1000
+
+
+def batch_texts(spark: SparkSession) -> None:
+    """Whole documents are long, so Python workers get a thousand at a time
+    (Spark's default is ten thousand rows), which bounds their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The stored table ``<root>/<table>.parquet``."""
+    batch_texts(spark)
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, which cuts lineage."""
+    batch_texts(df.sparkSession)
     return materialize(df, name)
 
 

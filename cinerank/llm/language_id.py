@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.llm.common import batch_texts
+
 #: Closely related languages by ISO 639-1 code.  A language that is not named
 #: here forms a family of its own.
 FAMILIES = {
@@ -112,6 +114,7 @@ def train(labelled: DataFrame, per_language: int = 600, seed: int = 7) -> Langua
     """Fits on about ``per_language`` texts of each language in ``labelled``
     (text, lang), which bounds what reaches the driver: ``FEATURES`` numbers
     for each text.  Rows without a language or a letter teach nothing."""
+    batch_texts(labelled.sparkSession)
     labelled = labelled.where("lang is not null").select("lang", "text")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     sample = labelled.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in counts.items()}, seed)
