@@ -16,8 +16,8 @@ from cinerank.llm.common import connected_components, written
 BITS = 64
 #: Bits are blanked in this many blocks, one at a time.
 BLOCKS = 3
-#: Up to this many fingerprints that share a variant are compared pair by pair.
-FEW = 8
+#: Up to this many fingerprints that share a variant are compared in one task.
+FEW = 4096
 _STEP = 1 << 16
 
 
@@ -86,8 +86,27 @@ def _blanked_balls() -> Column:
     return F.concat(*out)
 
 
-def _near(a: Column, b: Column, distance: int) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= distance
+def _spanning_links(distance: int):
+    """Enough links among each list's fingerprints to connect all those within
+    ``distance`` bits, as a, b, a, b, ...; never more than the list is long."""
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for lists in batches:
+            out = []
+            for todo in lists:
+                todo, links = np.asarray(todo, np.int64), []
+                while len(todo):
+                    reached, todo = [todo[0]], todo[1:]
+                    while reached and len(todo):
+                        f = reached.pop()
+                        near = np.bitwise_count((todo ^ f).view(np.uint64)) <= distance
+                        for g in todo[near]:
+                            links += (f, g)
+                            reached.append(g)
+                        todo = todo[~near]
+                out.append(links)
+            yield pd.Series(out)
+
+    return F.pandas_udf(run, "array<long>")("all")
 
 
 def _crowded_links(crowd: DataFrame) -> DataFrame:
@@ -115,16 +134,19 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     within ``distance`` bits (3 at most)."""
     if not 0 <= distance <= 3:
         raise ValueError("distance must be from 0 to 3")
-    # One hub stands for links of up to 3 bits, so a smaller radius compares all pairs.
+    # One hub stands for links of up to 3 bits, so a smaller radius has no crowds.
     few = FEW if distance == 3 else 1 << 30
-    met = (prints.select("f", F.explode(_blanked_balls()).alias("variant"))
+    # Each fingerprint has over a hundred variants: spread the few megabytes they come from.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (prints.repartition(tasks, F.xxhash64("f")).select("f", F.explode(_blanked_balls()).alias("variant"))
            .groupBy("variant").agg(F.collect_list("f").alias("all")).where("size(all) > 1")
            .select(F.sort_array("all").alias("all")).distinct())
     met = written(met, "met")
-    a = met.where(F.size("all") <= few).select("all", F.posexplode("all").alias("i", "a"))
-    pairs = a.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b"))
+    links = met.where(F.size("all") <= few).select(_spanning_links(distance).alias("links"))
+    pairs = links.where("size(links) > 0").select(F.explode(F.transform(
+        F.sequence(F.lit(0), (F.size("links") / 2 - 1).cast("int")), lambda i: F.struct(F.get("links", 2 * i).alias("a"), F.get("links", 2 * i + 1).alias("b")))).alias("p"))
     crowd = met.where(F.size("all") > few).select(F.explode("all").alias("f")).distinct()
-    return pairs.where(_near(F.col("a"), F.col("b"), distance)).distinct().union(_crowded_links(crowd))
+    return pairs.select("p.a", "p.b").distinct().union(_crowded_links(crowd))
 
 
 def _grouped(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:

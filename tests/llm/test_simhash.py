@@ -1,8 +1,10 @@
 import random
 import re
 
+import pytest
 import xxhash
 
+from cinerank.llm import simhash
 from cinerank.llm.common import connected_components
 from cinerank.llm.simhash import fingerprint_links, near_duplicate_groups
 
@@ -42,9 +44,11 @@ def test_matches_a_comparison_of_all_pairs(docs, rows):
     assert sorted((repr(r.doc_id), r.fingerprint, r.component_id) for r in got.collect()) == want
 
 
-def test_crowds_and_chains_of_fingerprints(spark):
+@pytest.mark.parametrize("few", [4096, 8])
+def test_crowds_and_chains_of_fingerprints(spark, monkeypatch, few):
     """Clusters dense enough to share variants many times over, chains of
     three-bit steps, and strangers."""
+    monkeypatch.setattr(simhash, "FEW", few)
     rng = random.Random(3)
     prints = {rng.getrandbits(64) for _ in range(50)}
     for _ in range(3):
