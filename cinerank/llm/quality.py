@@ -90,7 +90,7 @@ def log_probabilities(trusted: DataFrame, wanted: DataFrame, order: int = ORDER)
 def with_perplexity(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> DataFrame:
     """``docs`` with ``perplexity`` per byte of the whole text; null for a null
     or empty text, which has nothing to judge."""
-    table = written(log_probabilities(trusted, _counted(docs, order), order), "grams")
+    table = written(log_probabilities(trusted, written(_counted(docs, order), "wanted"), order), "grams")
     if table.count() > SHIPPED_GRAMS:
         return _joined_perplexity(docs, table, order)
     rows = table.toPandas().sort_values("gram")
