@@ -3,11 +3,14 @@ join that finds lines containing most of a license notice."""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.llm.common import written
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: ASCII characters other than letters and digits part words.
 _GAPS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -50,14 +53,14 @@ def _labelled(places: Column, label: str) -> Column:
     return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(label).alias("label")))
 
 
-def phrase_hits(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
-    """``docs`` with n_words, and ``places``: (at, label) of every phrase."""
+def _phrase_hits(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
+    """``docs``, which have text and the array ``found`` of its words, with
+    ``places``: (at, label) of every phrase."""
     gap = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     maybe = "(?i)" + "|".join(gap.join(p.split()) for p in phrases)
-    found = words(F.col("text"))
-    places = F.concat(*[_labelled(_phrase_places(found, p), label) for p, label in phrases.items()])
-    return docs.withColumn("n_words", F.size(found).cast("long")).withColumn(
-        "places", F.when(F.col("text").rlike(maybe), places))
+    places = F.concat(*[_labelled(_phrase_places(F.col("found"), p), label) for p, label in phrases.items()])
+    none = F.array().cast("array<struct<at:int,label:string>>")
+    return docs.withColumn("places", F.when(F.col("text").rlike(maybe), places).otherwise(none))
 
 
 def _template_tokens(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
@@ -66,38 +69,52 @@ def _template_tokens(spark: SparkSession, templates: dict[str, list[str]]) -> Da
     return spark.createDataFrame(rows, "template int, label string, token string")
 
 
-def containing_blocks(docs: DataFrame, key: str, threshold: float = 0.8,
-                      templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """Every line of ``docs`` that holds at least ``threshold`` of a template's
-    distinct words: (key, label, containment).
+def _words_by_line(text: Column) -> Column:
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "[\\r\\n]+"), words)
 
-    Tokens are ordered by how many lines hold them, rarest first.  A line that
-    meets the threshold must hold one of a template's first tokens (prefix
-    filter) and enough of its own words (length filter), and the place of the
-    first shared token bounds what can still follow (positional filter).  Only
-    lines that pass are compared in full.
-    """
-    spark = docs.sparkSession
-    tokens = _template_tokens(spark, templates)
-    vocabulary = sorted({t for all_ in templates.values() for text in all_ for t in text.split()})
-    lines = docs.select(key, F.explode(F.split("text", "[\\r\\n]+")).alias("line"))
+
+def _blocks(lines: Column, threshold: float, templates: dict[str, list[str]]) -> Column:
+    """The distinct template words of each line, without lines that hold too few
+    for even the shortest template (length filter)."""
+    sets = [set(text.split()) for all_ in templates.values() for text in all_]
     # Only words of the templates can count towards containment.
-    lines = lines.select(key, F.array_intersect(words(F.col("line")), F.array(*[F.lit(v) for v in vocabulary])).alias("held"))
-    frequency = lines.select(F.explode("held").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("lines"))
+    vocabulary = F.array(*[F.lit(v) for v in sorted(set().union(*sets))])
+    least = min(math.ceil(len(s) * threshold) for s in sets)
+    return F.filter(F.transform(lines, lambda found: F.array_intersect(found, vocabulary)), lambda held: F.size(held) >= least)
+
+
+def _join_templates(blocks: DataFrame, key: str, threshold: float, templates: dict[str, list[str]]) -> DataFrame:
+    """(key, label, containment) of the ``blocks`` (key, held) that meet the threshold."""
+    tokens = _template_tokens(blocks.sparkSession, templates)
+    frequency = blocks.select(F.explode("held").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("lines"))
     ordered = tokens.join(frequency, "token", "left").groupBy("template", "label").agg(
         F.transform(F.sort_array(F.collect_list(F.struct(F.coalesce("lines", F.lit(0)).alias("lines"), "token"))),
                     lambda s: s["token"]).alias("tokens"))
     need = F.ceil(F.size("tokens") * threshold).cast("int")
     prefix = (ordered.withColumn("need", need)
               .select("*", F.posexplode(F.expr("slice(tokens, 1, size(tokens) - need + 1)")).alias("at", "token")))
-    probes = lines.where(F.size("held") > 0).select("*", F.explode("held").alias("token"))
-    passed = probes.join(F.broadcast(prefix), "token").where(
+    passed = blocks.select("*", F.explode("held").alias("token")).join(F.broadcast(prefix), "token").where(
         (F.size("held") >= F.col("need")) & (F.size("tokens") - F.col("at") >= F.col("need")))
     shared = F.size(F.array_intersect("held", "tokens"))
     return (passed.where(shared >= F.col("need"))
             .select(key, "label", (shared / F.size("tokens")).alias("containment")))
 
 
+def containing_blocks(docs: DataFrame, key: str, threshold: float = 0.8,
+                      templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
+    """Every line of ``docs`` that holds at least ``threshold`` of a template's
+    distinct words: (key, label, containment).
+
+    Tokens are ordered by how many lines hold them, rarest first.  A line that
+    meets the threshold must hold one of a template's first tokens (prefix
+    filter) and enough of its own words (length filter), and the place of the
+    first shared token bounds what can still follow (positional filter).  Only
+    lines that pass are compared in full.
+    """
+    blocks = docs.select(key, F.explode(_blocks(_words_by_line(F.col("text")), threshold, templates)).alias("held"))
+    return _join_templates(blocks, key, threshold, templates)
+
+
 def _joined(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
@@ -111,11 +128,15 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     A null text has no words.  Repeated rows each give a row; labels are
     distinct, sorted and joined by commas, empty if there are none.
     """
-    docs = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("_text"))
-    notices = containing_blocks(docs, "_text", threshold).groupBy("_text").agg(
+    # Texts are split into words once; what is written is small.
+    found = (docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("_text"))
+             .withColumn("lines", _words_by_line(F.col("text"))).withColumn("found", F.flatten("lines")))
+    hits = written(_phrase_hits(found).select(
+        "doc_id", "_text", F.size("found").cast("long").alias("n_words"), "places",
+        _blocks(F.col("lines"), threshold, TEMPLATES).alias("blocks")), "license_hits")
+    blocks = hits.where(F.size("blocks") > 0).select("_text", F.explode("blocks").alias("held"))
+    notices = _join_templates(blocks, "_text", threshold, TEMPLATES).groupBy("_text").agg(
         F.collect_set("label").alias("notices"), F.max("containment").alias("share"))
-    # Places and their labels stay in the row; the text itself is not shuffled.
-    hits = phrase_hits(docs).select("doc_id", "_text", "n_words", F.coalesce("places", F.array().cast("array<struct<at:int,label:string>>")).alias("places"))
     base = F.transform("places", lambda p: p["label"])
     none = F.array().cast("array<string>")
     out = hits.join(notices, "_text", "left")
