@@ -29,6 +29,15 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
             .groupBy("yearmonth", "mid").agg(F.count(F.lit(1)).alias("count")))
 
 
+def monthly_scores(ratings: DataFrame) -> DataFrame:
+    """Rating rows, scores that are not null and their sum per ``(yearmonth, mid)``:
+    enough to derive counts and means over any longer time."""
+    return (ratings.select(year_month(epoch_seconds("timestamp")).alias("yearmonth"), "mid", "score")
+            .groupBy("yearmonth", "mid")
+            .agg(F.count(F.lit(1)).alias("count"), F.count("score").alias("scored"),
+                 F.sum("score").alias("total")))
+
+
 def average_scores(ratings: DataFrame) -> DataFrame:
     """Mean score per movie with no minimum count."""
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg"))

@@ -16,7 +16,7 @@ from cinerank.operators import catalogue as cat
 from cinerank.operators import lists, stats
 from cinerank.plans.common import (CATALOGUE_SQL, MEAN_SCORES_SQL, YEAR_MONTH_SQL,
                                    load)
-from cinerank.session import work_path
+from cinerank.session import materialize, work_path
 from cinerank.sources.tables import write_table
 
 
@@ -93,20 +93,21 @@ def rating_statistics_job(spark: SparkSession, root: str,
 
     Writes rating counts, monthly counts and mean scores per movie, and the
     genre leaderboards nested per genre, under ``out`` (by default a fresh
-    folder under the shared checkpoint folder).  The leaderboards are built
-    from the written means, so ratings are aggregated once.  Returns the
+    folder under the shared checkpoint folder).  Ratings are aggregated once, per
+    movie and month; all tables derive from that.  Returns the
     leaderboards in long form ``(genres, mid, score, rank)``, read back from
     the written nested table.
     """
     out = out or work_path(spark, "rating_statistics")
     movies, ratings = load(spark, root, "movies", "ratings")
-    write_table(stats.rating_counts(ratings), os.path.join(out, "rate_more_movies"),
-                cluster_by=["mid"])
-    write_table(stats.monthly_rating_counts(ratings),
+    monthly = materialize(stats.monthly_scores(ratings), "monthly_scores")
+    write_table(monthly.select("yearmonth", "mid", "count"),
                 os.path.join(out, "rate_more_recently_movies"),
                 cluster_by=["yearmonth", "mid"])
-    write_table(stats.average_scores(ratings), os.path.join(out, "average_movies"),
-                cluster_by=["mid"])
+    write_table(monthly.groupBy("mid").agg(F.sum("count").alias("count")),
+                os.path.join(out, "rate_more_movies"), cluster_by=["mid"])
+    write_table(monthly.groupBy("mid").agg((F.sum("total") / F.sum("scored")).alias("avg")),
+                os.path.join(out, "average_movies"), cluster_by=["mid"])
     means = spark.read.parquet(os.path.join(out, "average_movies"))
     members = stats.genre_membership(movies)
     scored = members.join(means, "mid", "inner").withColumnRenamed("avg", "score")
