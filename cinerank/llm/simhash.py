@@ -103,7 +103,7 @@ def _spanning_links(distance: int):
                             links += (f, g)
                             reached.append(g)
                         todo = todo[~near]
-                out.append(links)
+                out.append(np.array(links, np.int64))
             yield pd.Series(out)
 
     return F.pandas_udf(run, "array<long>")("all")
