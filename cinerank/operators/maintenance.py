@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import java_string_hash
+from cinerank.functions.columns import epoch_seconds, java_string_hash
+from cinerank.streaming.parse import MAX_SCORE, MIN_SCORE, rating_events
 
 
 def _order(prefix: str = "") -> Column:
@@ -132,3 +133,50 @@ def deleted_movies(actions: DataFrame) -> DataFrame:
     return (actions.where((F.col("action") == "delete_movie") & F.col("mid").isNotNull())
             .select("mid").distinct())
 
+
+def on_scale(score: str = "score") -> Column:
+    """Whether a score is a number on the five-star scale; false for null and NaN."""
+    return F.coalesce(F.col(score).between(MIN_SCORE, MAX_SCORE), F.lit(False))
+
+
+def one_rating_per_pair(ratings: DataFrame) -> DataFrame:
+    """One row per user and movie, as rating again leaves it: the latest
+    score (the largest of several at that instant) at the earliest time, in
+    seconds."""
+    seconds = epoch_seconds("timestamp")
+    return ratings.groupBy("uid", "mid").agg(
+        F.max(F.struct(seconds.alias("at"), "score"))["score"].alias("score"),
+        F.min(seconds).alias("timestamp"))
+
+
+def apply_rating_changes(ratings: DataFrame, lines: DataFrame, profiles: DataFrame,
+                         actions: DataFrame) -> DataFrame:
+    """Apply the log's rating events and the service's unrate actions.
+
+    Both apply in order of their instant, events first, then by offset or
+    action id.  An event sets the score of its pair's rows or adds one; an
+    unrate removes them.  So stored rows of an unrated pair go, and only the
+    events after its last unrate count.  Applying the same changes again
+    alters nothing.
+    """
+    # The parser passes the offset through: it takes the instant along.
+    events = rating_events(lines.select(
+        F.struct(F.col("logged_at").alias("at"), F.lit(0).alias("kind"), F.col("offset").alias("id"))
+        .alias("offset"), "value"))
+    events = events.select(F.col("uid").cast("long"), F.col("mid").cast("long"), "score",
+                           "timestamp", F.col("offset").alias("o"))
+    removed = (actions.where((F.col("action") == "unrate") & F.col("mid").isNotNull())
+               .join(profiles.select("username", "uid"), "username")
+               .groupBy("uid", "mid")
+               .agg(F.max(F.struct("at", F.lit(1).alias("kind"), F.col("action_id").alias("id")))
+                    .alias("removed")))
+    rated = (events.join(removed, ["uid", "mid"], "left")
+             .where(F.col("removed").isNull() | (F.col("o") > F.col("removed")))
+             .groupBy("uid", "mid")
+             .agg(F.min_by("timestamp", "o").alias("first_at"), F.max_by("score", "o").alias("last")))
+    kept = delete_rows(ratings, removed, ["uid", "mid"])
+    changed = kept.join(rated, ["uid", "mid"], "left").select(
+        "uid", "mid", F.coalesce("last", "score").alias("score"), "timestamp")
+    added = rated.join(kept.select("uid", "mid"), ["uid", "mid"], "left_anti").select(
+        "uid", "mid", F.col("last").alias("score"), F.col("first_at").alias("timestamp"))
+    return changed.unionByName(added)

@@ -7,13 +7,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank.operators import catalogue as cat
 from cinerank.operators import maintenance as mt
-from cinerank.plans.common import load
+from cinerank.plans.common import SECONDS_SQL, load
+from cinerank.plans.live import EVENTS_SQL
 from cinerank.plans.pages import username_collisions
+from cinerank.plans.statistics import rating_statistics_job
 from cinerank.session import work_path
-from cinerank.sources.tables import write_table
+from cinerank.sources.tables import table_path, write_table
 
 
 def user_changes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -64,6 +67,50 @@ def deletions_job(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(os.path.join(out, "ratings"))
 
 
+def ratings_cleanup_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the ratings to one row per user and movie, in seconds and on the
+    five-star scale.
+
+    Writes under ``out`` the clean ratings, the rows whose score is off the
+    scale, unchanged, and a report that counts the rows read, quarantined,
+    merged and written; returns the clean ratings read back.
+    """
+    out = out or work_path(spark, "ratings_cleanup")
+    (ratings,) = load(spark, root, "ratings")
+    write_table(ratings.where(~mt.on_scale()), os.path.join(out, "quarantine"))
+    write_table(mt.one_rating_per_pair(ratings.where(mt.on_scale())), table_path(out, "ratings"),
+                cluster_by=["uid", "mid"])
+    (clean,) = load(spark, out, "ratings")
+    read = ratings.agg(F.count(F.lit(1)).alias("read"), F.count_if(~mt.on_scale()).alias("quarantined"))
+    written = clean.agg(F.count(F.lit(1)).alias("written"))
+    write_table(read.join(written).withColumn("merged", F.expr("read - quarantined - written")),
+                os.path.join(out, "report"))
+    return clean
+
+
+def daily_refresh_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring ratings and catalogue up to date with the live ratings and
+    deletions, and rebuild the rating statistics from them.
+
+    Writes the new ``ratings`` and ``movies`` tables and the ``statistics``
+    folder under ``out``; returns each remaining movie's number of ratings
+    and mean score (0 if it has none).
+    """
+    out = out or work_path(spark, "daily_refresh")
+    ratings, movies, lines, profiles, actions = load(
+        spark, root, "ratings", "movies", "rating_log", "user_profiles", "service_actions")
+    write_table(mt.apply_rating_changes(ratings, lines, profiles, actions),
+                table_path(out, "ratings"), cluster_by=["uid", "mid"])
+    write_table(mt.delete_rows(movies, mt.deleted_movies(actions), ["mid"]),
+                table_path(out, "movies"), cluster_by=["mid"])
+    rating_statistics_job(spark, out, os.path.join(out, "statistics"))
+    ratings, movies = load(spark, out, "ratings", "movies")
+    scores = ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("count"), F.avg("score").alias("avg_score"))
+    return (cat.catalogue_mids(movies).join(scores, "mid", "left")
+            .select("mid", F.coalesce("count", F.lit(0)).alias("count"),
+                    F.coalesce("avg_score", F.lit(0.0)).alias("avg_score")))
+
+
 # Result SQL (DuckDB).
 
 def java_hash_sql(x: str) -> str:
@@ -122,3 +169,32 @@ WITH removed AS (SELECT DISTINCT p.uid, a.mid FROM service_actions a
 SELECT r.uid, r.mid, r.score, r.timestamp FROM ratings r
 WHERE NOT EXISTS (SELECT 1 FROM removed d WHERE d.uid = r.uid AND d.mid = r.mid)"""
 
+RATINGS_CLEANUP_SQL = f"""
+WITH good AS (SELECT uid, mid, score, {SECONDS_SQL} AS seconds FROM ratings
+              WHERE score BETWEEN 0.5 AND 5.0)
+SELECT uid, mid, arg_max(score, {{'t': coalesce(seconds, -1), 's': score}}) AS score,
+       min(seconds) AS timestamp
+FROM good GROUP BY uid, mid"""
+
+DAILY_REFRESH_SQL = f"""
+WITH {EVENTS_SQL},
+rated AS (SELECT e.uid, e.mid, e.score, {{'at': CAST(l.logged_at AS TIMESTAMP), 'kind': 0, 'id': e."offset"}} AS o
+          FROM events e JOIN rating_log l USING ("offset")),
+removed AS (SELECT p.uid, a.mid, max({{'at': CAST(a."at" AS TIMESTAMP), 'kind': 1, 'id': a.action_id}}) AS o
+            FROM service_actions a JOIN user_profiles p USING (username)
+            WHERE a.action = 'unrate' AND a.mid IS NOT NULL GROUP BY p.uid, a.mid),
+live AS (SELECT e.uid, e.mid, arg_max(e.score, e.o) AS score
+         FROM rated e LEFT JOIN removed r ON r.uid = e.uid AND r.mid = e.mid
+         WHERE r.o IS NULL OR e.o > r.o GROUP BY e.uid, e.mid),
+kept AS (SELECT * FROM ratings t
+         WHERE NOT EXISTS (SELECT 1 FROM removed r WHERE r.uid = t.uid AND r.mid = t.mid)),
+after AS (
+  SELECT k.mid, coalesce(l.score, k.score) AS score
+  FROM kept k LEFT JOIN live l ON l.uid = k.uid AND l.mid = k.mid
+  UNION ALL
+  SELECT l.mid, l.score FROM live l
+  WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.uid = l.uid AND k.mid = l.mid)),
+remaining AS (SELECT DISTINCT mid FROM movies m WHERE NOT EXISTS (
+  SELECT 1 FROM service_actions a WHERE a.action = 'delete_movie' AND a.mid = m.mid))
+SELECT c.mid, count(a.mid) AS count, coalesce(avg(a.score), 0.0) AS avg_score
+FROM remaining c LEFT JOIN after a ON a.mid = c.mid GROUP BY c.mid"""
