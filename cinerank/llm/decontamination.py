@@ -11,9 +11,10 @@ from cinerank.llm.licenses import words
 WINDOW = 10
 
 
-def _grams(found: str, k: int) -> Column:
-    """Hashes of all runs of ``k`` words, in order."""
-    return F.when(F.size(found) >= k, F.transform(
+def _grams(found: str, k: int, span: int) -> Column:
+    """Hashes of all runs of ``k`` words, in order; null for fewer than
+    ``span`` words, which hold no window."""
+    return F.when(F.size(found) >= span, F.transform(
         F.sequence(F.lit(0), F.size(found) - k), lambda i: F.xxhash64(*[F.get(F.col(found), i + j) for j in range(k)])))
 
 
@@ -28,7 +29,7 @@ def _fingerprints(texts: DataFrame, key: str, span: int) -> DataFrame:
     """(key, gram): fingerprints such that any ``span`` words shared by two
     texts give both at least one in common."""
     k = (span + 1) // 2
-    return (texts.select(key, words(F.col("text")).alias("words")).select(key, _grams("words", k).alias("grams")).where("grams is not null")
+    return (texts.select(key, words(F.col("text")).alias("words")).select(key, _grams("words", k, span).alias("grams")).where("grams is not null")
             .select(key, F.explode(_winnowed("grams", span - k + 1)).alias("gram")))
 
 
@@ -54,7 +55,7 @@ def shared_windows(docs: DataFrame, items: DataFrame, key: str = "text_key", win
         starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(
             F.greatest(i - (span - k), F.lit(0)), F.least(i, F.size("words") - span)))))
         run = lambda s: F.array_join(F.slice(F.col("words"), s + 1, span), " ")
-        near = (docs.join(hits, key).withColumn("words", words(F.col("text"))).withColumn("grams", _grams("words", k))
+        near = (docs.join(hits, key).withColumn("words", words(F.col("text"))).withColumn("grams", _grams("words", k, span))
                 .select(key, F.explode(F.transform(starts, lambda s: F.struct(s.alias("start"), run(s).alias("run")))).alias("w"))
                 .select(key, "w.start", "w.run"))
         windows = own.select("item_id", F.explode(F.transform(

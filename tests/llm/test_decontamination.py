@@ -42,6 +42,15 @@ def test_matches_a_plain_search(spark, docs, rows, short):
     assert any(r.contaminated for r in got)
 
 
+def test_documents_shorter_than_a_window_are_clean(spark):
+    """Quotes of 5 to 11 words from every place of a longer item."""
+    words = [f"w{k}" for k in range(30)]
+    rows = [(100 * n + k, " ".join(words[k:k + n])) for n in range(5, 12) for k in range(30 - n + 1)]
+    items = [(1, " ".join(words))]
+    got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(repr(tuple(r)[:6]) for r in got.collect()) == sorted(plain(rows, items))
+
+
 def test_no_rows(spark, docs, nothing):
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert contamination(nothing, benchmark).collect() == []
