@@ -1,12 +1,12 @@
 """License scans: phrases that name a license, and an exact set-similarity
-join that finds lines containing most of a license notice."""
+join that finds runs of words containing most of a license notice."""
 
 from __future__ import annotations
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.common import written
@@ -33,6 +33,12 @@ TEMPLATES = {
     "mit": ["released under the mit license",
             "permission is hereby granted free of charge to any person obtaining a copy of this software"],
 }
+#: Template words that are rare in prose, rarest first.  The order decides how
+#: many places are compared, not what is found.
+RARE = """
+    cc nc mit gnu apache redistribution redistribute hereby commons attribution licensed binary obtaining
+    creative modify modification permitted granted released software international license
+""".split()
 
 
 def words(text: Column) -> Column:
@@ -63,56 +69,62 @@ def _phrase_hits(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFram
     return docs.withColumn("places", F.when(F.col("text").rlike(maybe), places).otherwise(none))
 
 
-def _template_tokens(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
-    rows = [(k, label, token) for k, (label, text) in enumerate((n, t) for n, all_ in templates.items() for t in all_)
-            for token in sorted(set(text.split()))]
-    return spark.createDataFrame(rows, "template int, label string, token string")
-
-
-def _words_by_line(text: Column) -> Column:
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "[\\r\\n]+"), words)
-
-
-def _blocks(lines: Column, threshold: float, templates: dict[str, list[str]]) -> Column:
-    """The distinct template words of each line, without lines that hold too few
-    for even the shortest template (length filter)."""
-    sets = [set(text.split()) for all_ in templates.values() for text in all_]
-    # Only words of the templates can count towards containment.
-    vocabulary = F.array(*[F.lit(v) for v in sorted(set().union(*sets))])
-    least = min(math.ceil(len(s) * threshold) for s in sets)
-    return F.filter(F.transform(lines, lambda found: F.array_intersect(found, vocabulary)), lambda held: F.size(held) >= least)
-
-
-def _join_templates(blocks: DataFrame, key: str, threshold: float, templates: dict[str, list[str]]) -> DataFrame:
-    """(key, label, containment) of the ``blocks`` (key, held) that meet the threshold."""
-    tokens = _template_tokens(blocks.sparkSession, templates)
-    frequency = blocks.select(F.explode("held").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("lines"))
-    ordered = tokens.join(frequency, "token", "left").groupBy("template", "label").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct(F.coalesce("lines", F.lit(0)).alias("lines"), "token"))),
-                    lambda s: s["token"]).alias("tokens"))
-    need = F.ceil(F.size("tokens") * threshold).cast("int")
-    prefix = (ordered.withColumn("need", need)
-              .select("*", F.posexplode(F.expr("slice(tokens, 1, size(tokens) - need + 1)")).alias("at", "token")))
-    passed = blocks.select("*", F.explode("held").alias("token")).join(F.broadcast(prefix), "token").where(
-        (F.size("held") >= F.col("need")) & (F.size("tokens") - F.col("at") >= F.col("need")))
-    shared = F.size(F.array_intersect("held", "tokens"))
-    return (passed.where(shared >= F.col("need"))
-            .select(key, "label", (shared / F.size("tokens")).alias("containment")))
-
-
-def containing_blocks(docs: DataFrame, key: str, threshold: float = 0.8,
-                      templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """Every line of ``docs`` that holds at least ``threshold`` of a template's
-    distinct words: (key, label, containment).
-
-    Tokens are ordered by how many lines hold them, rarest first.  A line that
-    meets the threshold must hold one of a template's first tokens (prefix
-    filter) and enough of its own words (length filter), and the place of the
-    first shared token bounds what can still follow (positional filter).  Only
-    lines that pass are compared in full.
+def _prefixes(threshold: float, templates: dict[str, list[str]]) -> list[tuple[str, list[str], int, int, str]]:
+    """(label, tokens, need, run, token) of every template: a run of ``run``
+    words with ``need`` of the distinct ``tokens`` holds one of these ``token``."""
+    rank = {word: k for k, word in enumerate(RARE)}
+    out = []
+    for label, text in ((n, t) for n, all_ in templates.items() for t in all_):
+        tokens = sorted(set(text.split()), key=lambda w: (rank.get(w, len(rank)), w))
+        need = math.ceil(len(tokens) * threshold)
+        run = math.ceil(len(text.split()) / threshold)
+        out += [(label, tokens, need, run, token) for token in tokens[:len(tokens) - need + 1]]
+    return out
+
+
+def _spots(found: Column, threshold: float, templates: dict[str, list[str]]) -> Column:
+    """(token, at, near) for each place where a notice may stand: a prefix word,
+    and the words around it, in which it has the index ``at``."""
+    prefixes = _prefixes(threshold, templates)
+    tokens = sorted({p[-1] for p in prefixes})
+    reach = max(p[3] for p in prefixes)
+    places = F.filter(F.transform(found, lambda w, i: F.when(w.isin(tokens), i)), lambda i: i.isNotNull())
+    spots = F.transform(places, lambda i: F.struct(
+        F.get(found, i).alias("token"), F.least(i, F.lit(reach - 1)).alias("at"),
+        F.slice(found, F.greatest(i - reach + 2, F.lit(1)), 2 * reach - 1).alias("near")))
+    # Most texts hold none of these words.
+    return F.when(F.arrays_overlap(found, F.array(*[F.lit(t) for t in tokens])), spots).otherwise(
+        F.array().cast("array<struct<token:string,at:int,near:array<string>>>"))
+
+
+def _join_templates(docs: DataFrame, key: str, threshold: float, templates: dict[str, list[str]]) -> DataFrame:
+    """(key, label, containment) where the words around one of the ``spots`` of
+    ``docs`` meet the threshold."""
+    prefixes = docs.sparkSession.createDataFrame(
+        _prefixes(threshold, templates), "label string, tokens array<string>, need int, run int, token string")
+    near = (docs.select(key, F.explode("spots").alias("spot")).select(key, "spot.*").join(F.broadcast(prefixes), "token")
+            .where(F.size(F.array_intersect("near", "tokens")) >= F.col("need")))
+    runs = F.transform(F.sequence(F.greatest(F.col("at") - F.col("run") + 1, F.lit(0)), F.col("at")),
+                       lambda s: F.slice("near", s + 1, F.col("run")))
+    shared = F.array_max(F.transform(runs, lambda r: F.size(F.array_intersect(r, F.col("tokens")))))
+    return (near.select(key, "label", "need", "tokens", shared.alias("shared")).where("shared >= need")
+            .select(key, "label", (F.col("shared") / F.size("tokens")).alias("containment")))
+
+
+def containing_runs(docs: DataFrame, key: str, threshold: float = 0.8,
+                    templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
+    """The templates of which ``docs`` hold at least ``threshold`` of the
+    distinct words close together: (key, label, containment), a row for each
+    place that shows it.
+
+    Close together is a run of words as long as the template and a quarter
+    more (at 0.8), wherever lines break.  Template words are ordered rarest
+    first.  A run that meets the threshold must hold one of a template's first
+    words (prefix filter), and the words around that one must hold enough of
+    the others (length filter).  Only runs that pass are compared in full.
     """
-    blocks = docs.select(key, F.explode(_blocks(_words_by_line(F.col("text")), threshold, templates)).alias("held"))
-    return _join_templates(blocks, key, threshold, templates)
+    found = docs.select(key, words(F.col("text")).alias("found"))
+    return _join_templates(found.select(key, _spots(F.col("found"), threshold, templates).alias("spots")), key, threshold, templates)
 
 
 def _joined(labels: Column) -> Column:
@@ -123,19 +135,18 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """License mentions of every whole text: doc_id, n_words, n_base (places of
     all phrases), first_word and last_word (the smallest and largest of these
     places; null without any), base_labels, labels (phrases and notices) and
-    score: the largest share of a notice in one line, 1 with a phrase.
+    score: the largest share of a notice in one place, 1 with a phrase.
 
     A null text has no words.  Repeated rows each give a row; labels are
     distinct, sorted and joined by commas, empty if there are none.
     """
     # Texts are split into words once; what is written is small.
     found = (docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("_text"))
-             .withColumn("lines", _words_by_line(F.col("text"))).withColumn("found", F.flatten("lines")))
+             .withColumn("found", words(F.col("text"))))
     hits = written(_phrase_hits(found).select(
         "doc_id", "_text", F.size("found").cast("long").alias("n_words"), "places",
-        _blocks(F.col("lines"), threshold, TEMPLATES).alias("blocks")), "license_hits")
-    blocks = hits.where(F.size("blocks") > 0).select("_text", F.explode("blocks").alias("held"))
-    notices = _join_templates(blocks, "_text", threshold, TEMPLATES).groupBy("_text").agg(
+        _spots(F.col("found"), threshold, TEMPLATES).alias("spots")), "license_hits")
+    notices = _join_templates(hits, "_text", threshold, TEMPLATES).groupBy("_text").agg(
         F.collect_set("label").alias("notices"), F.max("containment").alias("share"))
     base = F.transform("places", lambda p: p["label"])
     none = F.array().cast("array<string>")

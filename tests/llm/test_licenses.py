@@ -1,6 +1,7 @@
+import math
 import re
 
-from cinerank.llm.licenses import PHRASES, TEMPLATES, containing_blocks, scan_licenses
+from cinerank.llm.licenses import PHRASES, TEMPLATES, containing_runs, scan_licenses
 
 
 def words_of(text):
@@ -9,12 +10,12 @@ def words_of(text):
 
 
 def plain_notices(text, threshold=0.8):
-    found = {}
-    for line in re.split(r"[\r\n]+", text or ""):
-        have = set(words_of(line))
-        for label, templates in TEMPLATES.items():
-            for t in templates:
-                share = len(have & set(t.split())) / len(set(t.split()))
+    found, have = {}, words_of(text)
+    for label, templates in TEMPLATES.items():
+        for t in templates:
+            run = math.ceil(len(t.split()) / threshold)
+            for k in range(max(1, len(have) - run + 1)):
+                share = len(set(have[k:k + run]) & set(t.split())) / len(set(t.split()))
                 if share >= threshold:
                     found[label] = max(share, found.get(label, 0))
     return found
@@ -34,7 +35,7 @@ def test_matches_a_plain_scan(docs, rows):
     assert any(r.n_base for r in got)
 
 
-def test_every_block_at_the_threshold_is_found(spark):
+def test_every_run_at_the_threshold_is_found(spark):
     """Notices with words left out, put in or moved around."""
     texts = []
     for templates in TEMPLATES.values():
@@ -42,9 +43,21 @@ def test_every_block_at_the_threshold_is_found(spark):
             words = t.split()
             texts += ["so " + " ".join(words[k:] + ["more", "text"] + words[: k // 2]) for k in range(len(words))]
     df = spark.createDataFrame([(t, "first line\n" + t.upper()) for t in texts], "key string, text string")
-    got = {(r.key, r.label) for r in containing_blocks(df, "key").collect()}
+    got = {(r.key, r.label) for r in containing_runs(df, "key").collect()}
     assert got == {(t, label) for t in texts for label in plain_notices(t)}
 
 
+def test_notices_that_wrap_are_found(spark):
+    texts = [
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation",
+        "Permission is hereby granted, free of charge, to any person\r\nobtaining a copy\r\nof this software and",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in scan_licenses(df).collect()}
+    assert "bsd-3-clause" in got[0] and "gpl-3.0" in got[1] and "mit" in got[2]
+
+
 def test_no_rows(nothing):
     assert scan_licenses(nothing).collect() == []
