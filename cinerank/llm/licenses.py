@@ -27,12 +27,18 @@ TEMPLATES = {
     "bsd-3-clause": ["redistribution and use in source and binary forms with or without modification are permitted"],
     "cc-by-4.0": ["this work is licensed under a creative commons attribution 4 0 international license",
                   "licensed under cc by 4 0"],
-    "cc-by-nc-4.0": ["licensed under cc by nc 4 0"],
+    "cc-by-nc-4.0": ["this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+                     "licensed under cc by nc 4 0"],
     "gpl-3.0": ["this work is licensed under the gnu general public license version 3",
                 "you can redistribute it and or modify it under the terms of the gnu general public license"],
     "mit": ["released under the mit license",
             "permission is hereby granted free of charge to any person obtaining a copy of this software"],
 }
+#: Words that name a license: a notice must hold those of its template.
+NAMES = ["mit", "apache", "gnu", "redistribution", "cc", "by", "attribution", "2", "3", "4"]
+#: Words that make another license of the one they are added to: a notice must
+#: hold those of its template and no others.
+TERMS = ["nc", "noncommercial", "sa", "sharealike", "nd", "noderivatives", "noderivs", "lesser", "affero"]
 #: Template words that are rare in prose, rarest first.  The order decides how
 #: many places are compared, not what is found.
 RARE = """
@@ -106,7 +112,10 @@ def _join_templates(docs: DataFrame, key: str, threshold: float, templates: dict
             .where(F.size(F.array_intersect("near", "tokens")) >= F.col("need")))
     runs = F.transform(F.sequence(F.greatest(F.col("at") - F.col("run") + 1, F.lit(0)), F.col("at")),
                        lambda s: F.slice("near", s + 1, F.col("run")))
-    shared = F.array_max(F.transform(runs, lambda r: F.size(F.array_intersect(r, F.col("tokens")))))
+    names, terms = (F.array(*[F.lit(w) for w in all_]) for all_ in (NAMES + TERMS, TERMS))
+    named = F.array_intersect("tokens", names)
+    same = lambda r: (F.size(F.array_except(named, r)) == 0) & (F.size(F.array_except(F.array_intersect(r, terms), F.col("tokens"))) == 0)
+    shared = F.array_max(F.transform(runs, lambda r: F.when(same(r), F.size(F.array_intersect(r, F.col("tokens"))))))
     return (near.select(key, "label", "need", "tokens", shared.alias("shared")).where("shared >= need")
             .select(key, "label", (F.col("shared") / F.size("tokens")).alias("containment")))
 
@@ -118,8 +127,10 @@ def containing_runs(docs: DataFrame, key: str, threshold: float = 0.8,
     place that shows it.
 
     Close together is a run of words as long as the template and a quarter
-    more (at 0.8), wherever lines break.  Template words are ordered rarest
-    first.  A run that meets the threshold must hold one of a template's first
+    more (at 0.8), wherever lines break.  It must also hold the words that tell
+    the license from others, so that no notice counts for a similar one.
+
+    Template words are ordered rarest first.  A run that meets the threshold must hold one of a template's first
     words (prefix filter), and the words around that one must hold enough of
     the others (length filter).  Only runs that pass are compared in full.
     """

@@ -1,7 +1,7 @@
 import math
 import re
 
-from cinerank.llm.licenses import PHRASES, TEMPLATES, containing_runs, scan_licenses
+from cinerank.llm.licenses import NAMES, PHRASES, TEMPLATES, TERMS, containing_runs, scan_licenses
 
 
 def words_of(text):
@@ -15,8 +15,9 @@ def plain_notices(text, threshold=0.8):
         for t in templates:
             run = math.ceil(len(t.split()) / threshold)
             for k in range(max(1, len(have) - run + 1)):
-                share = len(set(have[k:k + run]) & set(t.split())) / len(set(t.split()))
-                if share >= threshold:
+                near, own = set(have[k:k + run]), set(t.split())
+                share = len(near & own) / len(own)
+                if share >= threshold and own & set(NAMES) <= near and own & set(TERMS) == near & set(TERMS):
                     found[label] = max(share, found.get(label, 0))
     return found
 
@@ -59,5 +60,24 @@ def test_notices_that_wrap_are_found(spark):
     assert "bsd-3-clause" in got[0] and "gpl-3.0" in got[1] and "mit" in got[2]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    filler = " ".join(f"word{k}" for k in range(30))
+    want = {
+        "Released under the Apache License": "apache",
+        "Released under the MIT License.": "mit",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY 4.0.": "cc-by,cc-by-4.0",
+        "Licensed under CC BY-SA 4.0.": "cc-by",
+        "Licensed under CC BY 4.0.\nLicensed under CC BY-NC 4.0.": "cc-by,cc-by-4.0,cc-by-nc-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-4.0",
+        "Licensed under the Apache License, Version 1.0": "apache",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "",
+        f"released {filler} under {filler} the {filler} mit {filler} license": "",
+    }
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan_licenses(df).collect()}
+    assert got == dict(enumerate(want.values()))
+
+
 def test_no_rows(nothing):
     assert scan_licenses(nothing).collect() == []
