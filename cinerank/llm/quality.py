@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cinerank.llm.common import written
 
 ORDER = 5
+#: Into how many parts texts are dealt so that no model judges what it has seen.
+FOLDS = 2
 #: Up to this many distinct n-grams (12 bytes each) go to every task as one
 #: table; beyond it each document's n-grams are joined with the table instead.
 SHIPPED_GRAMS = 4_000_000
@@ -131,15 +133,20 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, order:
     threshold and keep.
 
     ``labels`` (doc_id, quality, toxic) names the trusted documents: good and
-    not toxic.  A language's threshold is that quantile of its trusted
-    documents' perplexity, so it lets trusted prose pass at the same rate in
-    each; a language without trusted documents takes the highest.  Texts that
+    not toxic.  Texts are dealt into ``FOLDS`` parts, and each is judged by a
+    model of the trusted documents in the other parts, so a trusted document
+    is as new to its model as any other.  A language's threshold is that
+    quantile of its trusted documents' perplexity, so it lets good prose pass
+    at the same rate in each; a language without trusted documents takes the highest.  Texts that
     are null or empty are not kept.  Without trusted documents all others are.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("und")).alias("lang"))
     trusted = docs.join(good, "doc_id", "left_semi")
-    scored = written(with_perplexity(docs, trusted, order).drop("text"), "perplexity")
+    part = F.pmod(F.xxhash64("text"), F.lit(FOLDS))  # copies of a text share its part
+    scored = reduce(DataFrame.union, [
+        written(with_perplexity(docs.where(part == k), trusted.where(part != k), order).drop("text"), "perplexity")
+        for k in range(FOLDS)])
     limits = (scored.join(good, "doc_id", "left_semi").groupBy("lang")
               .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
     highest = limits.agg(F.max("threshold")).first()[0]

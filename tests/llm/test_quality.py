@@ -3,6 +3,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.llm import jobs, quality
 from cinerank.llm.quality import log_probabilities, with_perplexity
@@ -65,6 +66,21 @@ def test_junk_goes_and_good_text_stays(spark):
     assert kept[False, 0, 0] >= 0.6 * (kept[True, 0, 0] + kept[False, 0, 0]), kept
 
 
+def test_unseen_good_text_stays_in_every_language(spark):
+    """Half of the labels are hidden; their good documents must pass too."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    hidden = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2)) == 0
+    good = {r.doc_id for r in labels.where(hidden & (F.col("quality") == 1) & (F.col("toxic") == 0)).collect()}
+    kept = defaultdict(list)
+    for r in quality.classify(docs, labels.where(~hidden)).collect():
+        if r.doc_id in good:
+            kept[r.lang].append(r.keep)
+    every = sum(kept.values(), [])
+    assert sum(every) >= 0.95 * len(every)
+    assert len(kept) == 4 and all(sum(k) >= 0.75 * len(k) for k in kept.values()), {k: sum(v) / len(v) for k, v in kept.items()}
+
+
 def test_no_rows(spark, docs, nothing):
     labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
     assert quality.classify(nothing, labels).collect() == []
