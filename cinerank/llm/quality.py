@@ -16,6 +16,8 @@ from cinerank.llm.common import written
 ORDER = 5
 #: Into how many parts texts are dealt so that no model judges what it has seen.
 FOLDS = 2
+#: Bytes in the short stretches that are judged beside the whole text.
+STRETCH = 6
 #: Up to this many distinct n-grams (12 bytes each) go to every task as one
 #: table; beyond it each document's n-grams are joined with the table instead.
 SHIPPED_GRAMS = 4_000_000
@@ -90,28 +92,36 @@ def log_probabilities(trusted: DataFrame, wanted: DataFrame, order: int = ORDER)
 
 
 def with_perplexity(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> DataFrame:
-    """``docs`` with ``perplexity`` per byte of the whole text; null for a null
-    or empty text, which has nothing to judge."""
+    """``docs`` with ``perplexity`` per byte of the whole text and ``worst``, that
+    of its least likely ``STRETCH`` bytes in a row; null for a null or empty
+    text, which has nothing to judge."""
     table = written(log_probabilities(trusted, written(_counted(docs, order), "wanted"), order), "grams")
     if table.count() > SHIPPED_GRAMS:
         return _joined_perplexity(docs, table, order)
     rows = table.toPandas().sort_values("gram")
     shipped = docs.sparkSession.sparkContext.broadcast((rows["gram"].to_numpy(), rows["logp"].to_numpy(np.float32)))
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         keys, logs = shipped.value
         for texts in batches:
-            yield pd.Series([_perplexity(t, keys, logs, order) for t in texts], dtype=float)
+            yield pd.DataFrame([_judged(_logs(t, keys, logs, order)) if t else (0.0, 0.0) for t in texts],
+                               columns=["perplexity", "worst"], dtype=float)
 
-    found = F.pandas_udf(run, "double")("text")
-    return docs.withColumn("perplexity", F.when(F.length("text") > 0, found))
+    found = F.pandas_udf(run, "perplexity double, worst double")("text")
+    return docs.withColumn("_judged", F.when(F.length("text") > 0, found)).select("*", "_judged.*").drop("_judged")
 
 
-def _perplexity(text: str | None, keys: np.ndarray, logs: np.ndarray, order: int) -> float:
-    if not text:
-        return 0.0
-    found, n = np.unique(grams(text, order), return_counts=True)
-    return float(np.exp(-(logs[np.searchsorted(keys, found)].astype(float) * n).sum() / n.sum()))
+def _logs(text: str, keys: np.ndarray, logs: np.ndarray, order: int) -> np.ndarray:
+    """The logarithm of each byte's probability."""
+    found, at = np.unique(grams(text, order), return_inverse=True)
+    return logs[np.searchsorted(keys, found)].astype(float)[at]
+
+
+def _judged(logs: np.ndarray) -> tuple[float, float]:
+    """Perplexity of all bytes and of the worst stretch."""
+    sums = np.concatenate([[0.0], np.cumsum(logs)])
+    n = min(STRETCH, len(logs))
+    return float(np.exp(-sums[-1] / len(logs))), float(np.exp(-(sums[n:] - sums[:-n]).min() / n))
 
 
 def _joined_perplexity(docs: DataFrame, table: DataFrame, order: int) -> DataFrame:
@@ -119,25 +129,40 @@ def _joined_perplexity(docs: DataFrame, table: DataFrame, order: int) -> DataFra
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["_text"], batch["text"], strict=True):
-                yield _frame([grams(text, order)]).assign(_text=key)
+                found, at, n = np.unique(grams(text, order), return_inverse=True, return_counts=True)
+                places = np.split(np.argsort(at, kind="stable").astype(np.int32), np.cumsum(n)[:-1])
+                yield pd.DataFrame({"gram": found, "places": [p.tobytes() for p in places], "_text": key})
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key, found, places in zip(batch["_text"], batch["logs"], batch["places"], strict=True):
+                at = np.frombuffer(b"".join(places), np.int32)
+                logs = np.empty(len(at))
+                logs[at] = np.repeat(found, [len(p) // 4 for p in places])
+                out.append((key, *_judged(logs)))
+            yield pd.DataFrame(out, columns=["_text", "perplexity", "worst"])
 
     docs = docs.withColumn("_text", F.md5("text"))
-    found = docs.where("text <> ''").select("_text", "text").mapInPandas(run, "gram long, n long, _text string")
-    sums = (found.join(table, "gram").groupBy("_text")
-            .agg(F.exp(-F.sum(F.col("logp").cast("float") * F.col("n")) / F.sum("n")).alias("perplexity")))
-    return docs.join(sums, "_text", "left").drop("_text")
+    found = (docs.where("text <> ''").select("_text", "text").dropDuplicates(["_text"])
+             .mapInPandas(run, "gram long, places binary, _text string"))
+    held = found.join(table, "gram").groupBy("_text").agg(F.collect_list(F.struct(F.col("logp").cast("float").alias("logp"), "places")).alias("held"))
+    judged = (held.select("_text", F.col("held.logp").alias("logs"), F.col("held.places").alias("places"))
+              .mapInPandas(judge, "_text string, perplexity double, worst double"))
+    return docs.join(judged, "_text", "left").drop("_text")
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, order: int = ORDER) -> DataFrame:
     """Judges every document (doc_id, text, lang): doc_id, lang, perplexity,
-    threshold and keep.
+    threshold, worst, worst_threshold and keep.
 
     ``labels`` (doc_id, quality, toxic) names the trusted documents: good and
     not toxic.  Texts are dealt into ``FOLDS`` parts, and each is judged by a
     model of the trusted documents in the other parts, so a trusted document
     is as new to its model as any other.  A language's threshold is that
     quantile of its trusted documents' perplexity, so it lets good prose pass
-    at the same rate in each; a language without trusted documents takes the highest.  Texts that
+    at the same rate in each.  The worst stretch has a threshold of its own,
+    since a few bad words vanish in the mean of a long text.  A language without trusted documents takes the highest.  Texts that
     are null or empty are not kept.  Without trusted documents all others are.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
@@ -147,10 +172,14 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, order:
     scored = reduce(DataFrame.union, [
         written(with_perplexity(docs.where(part == k), trusted.where(part != k), order).drop("text"), "perplexity")
         for k in range(FOLDS)])
-    limits = (scored.join(good, "doc_id", "left_semi").groupBy("lang")
-              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
-    highest = limits.agg(F.max("threshold")).first()[0]
+    limits = scored.join(good, "doc_id", "left_semi").groupBy("lang").agg(
+        F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"),
+        F.percentile_approx("worst", quantile, 10_000).alias("worst_threshold"))
+    highest = limits.agg(F.max("threshold"), F.max("worst_threshold")).first()
     # One row for each language.
-    out = scored.join(limits, "lang", "left").withColumn("threshold", F.coalesce("threshold", F.lit(highest).cast("double")))
-    keep = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return out.select("doc_id", "lang", "perplexity", "threshold", keep.alias("keep"))
+    out = scored.join(limits, "lang", "left")
+    keep = F.col("perplexity").isNotNull()
+    for value, limit, most in zip(("perplexity", "worst"), ("threshold", "worst_threshold"), highest, strict=True):
+        out = out.withColumn(limit, F.coalesce(limit, F.lit(most).cast("double")))
+        keep &= F.coalesce(F.col(value) <= F.col(limit), F.lit(True))
+    return out.select("doc_id", "lang", "perplexity", "threshold", "worst", "worst_threshold", keep.alias("keep"))

@@ -42,13 +42,15 @@ def plain_model(texts, order):
 def test_perplexity_follows_the_definition(spark, docs, rows, monkeypatch, shipped):
     monkeypatch.setattr(quality, "SHIPPED_GRAMS", shipped)
     p = plain_model([t for i, t in rows if i is not None and i < 40], 3)
-    for r in with_perplexity(docs, docs.where("doc_id < 40"), 3).select("text", "perplexity").collect():
+    for r in with_perplexity(docs, docs.where("doc_id < 40"), 3).select("text", "perplexity", "worst").collect():
         if not r.text:
-            assert r.perplexity is None
+            assert r.perplexity is None and r.worst is None
             continue
         data = b"\0\0" + r.text.encode()
         logs = [math.log(p(data[k:k + 3])) for k in range(len(data) - 2)]
         assert r.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4)
+        worst = min(sum(logs[k:k + quality.STRETCH]) for k in range(max(1, len(logs) - quality.STRETCH + 1)))
+        assert r.worst == pytest.approx(math.exp(-worst / min(quality.STRETCH, len(logs))), rel=1e-4)
 
 
 def test_probabilities_add_up(spark, docs):
@@ -66,19 +68,21 @@ def test_junk_goes_and_good_text_stays(spark):
     assert kept[False, 0, 0] >= 0.6 * (kept[True, 0, 0] + kept[False, 0, 0]), kept
 
 
-def test_unseen_good_text_stays_in_every_language(spark):
-    """Half of the labels are hidden; their good documents must pass too."""
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_unseen_texts_are_judged_like_trusted_ones(spark):
+    """Half of the labels are hidden; of their documents, the good ones must
+    pass in every language and most of the toxic ones must not."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
     hidden = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2)) == 0
-    good = {r.doc_id for r in labels.where(hidden & (F.col("quality") == 1) & (F.col("toxic") == 0)).collect()}
+    toxic = {r.doc_id: r.toxic for r in labels.where(hidden & (F.col("quality") == 1)).collect()}
     kept = defaultdict(list)
     for r in quality.classify(docs, labels.where(~hidden)).collect():
-        if r.doc_id in good:
-            kept[r.lang].append(r.keep)
-    every = sum(kept.values(), [])
-    assert sum(every) >= 0.95 * len(every)
-    assert len(kept) == 4 and all(sum(k) >= 0.75 * len(k) for k in kept.values()), {k: sum(v) / len(v) for k, v in kept.items()}
+        if r.doc_id in toxic:
+            kept["toxic" if toxic[r.doc_id] else r.lang].append(r.keep)
+    share = {k: sum(v) / len(v) for k, v in kept.items()}
+    print(share)
+    assert share.pop("toxic") < 0.5
+    assert len(share) == 4 and min(share.values()) >= 0.95, share
 
 
 def test_no_rows(spark, docs, nothing):
