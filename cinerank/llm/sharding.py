@@ -3,6 +3,7 @@ equal and linked documents end up together."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,38 +24,75 @@ def _bounds(cells: Column) -> Column:
         F.aggregate(F.slice(cells, 1, i + 1), F.lit(0).cast("long"), lambda s, x: s + x["n"]).alias("end")))
 
 
-def _move(cells: DataFrame, room: list[int], n_shards: int) -> DataFrame:
-    """One round: members of each link group move towards the group's fullest
-    shard that still has room, as far as that shard's quota goes."""
-    weight = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
-    goal = (cells.where(_pick(room, F.col("shard")) > 0)
-            .groupBy("link").agg(F.max(weight).alias("goal")))
-    wish = cells.join(goal, "link").where(weight < F.col("goal")).select(
+def _wishes(cells: DataFrame, open_to: Column, turn: int) -> DataFrame:
+    """(link, shard, n, to, class): members of each link group want to go to the
+    group's fullest cell that is ``open_to`` more.  Ties fall anew each turn."""
+    weight = F.struct("n", F.xxhash64("link", "shard", F.lit(turn)).alias("tie"), "shard")
+    goal = cells.where(open_to).groupBy("link").agg(F.max(weight).alias("goal"))
+    return cells.join(goal, "link").where(weight < F.col("goal")).select(
         "link", "shard", "n", F.col("goal.shard").alias("to"),
         # Gain is the number of links closed per document that moves.
         (F.floor(F.log2(F.col("goal.n").cast("double"))) * CLASSES_PER_GAIN
-         + F.pmod(F.xxhash64("link"), F.lit(CLASSES_PER_GAIN))).cast("int").alias("class"))
-    wish = wish.checkpoint()
-    # At most n_shards * 64 * CLASSES_PER_GAIN rows, whatever the input.
-    asked = wish.groupBy("to", "class").agg(F.sum("n").alias("asked"))
-    better = Window.partitionBy("to").orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
-    left = asked.select("to", "class", (_pick(room, F.col("to")) - F.coalesce(F.sum("asked").over(better), F.lit(0))).alias("left"))
-    ahead = Window.partitionBy("to", "class").orderBy("link", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    moved = (wish.join(left.where("left > 0"), ["to", "class"])
+         + F.pmod(F.xxhash64("link"), F.lit(CLASSES_PER_GAIN))).cast("int").alias("class")).checkpoint()
+
+
+def _grant(cells: DataFrame, wish: DataFrame, most: DataFrame) -> DataFrame:
+    """``cells`` after the best wishes came true, up to ``most`` rows for each
+    value of its other columns."""
+    by = [c for c in most.columns if c != "most"]
+    # A row for each class and value of ``by``, whatever the input.
+    asked = wish.groupBy(*by, "class").agg(F.sum("n").alias("asked")).join(F.broadcast(most), by)
+    better = Window.partitionBy(*by).orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
+    left = asked.select(*by, "class", (F.col("most") - F.coalesce(F.sum("asked").over(better), F.lit(0))).alias("left"))
+    ahead = Window.partitionBy(*by, "class").orderBy("link", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    moved = (wish.join(left.where("left > 0"), [*by, "class"])
              .withColumn("k", F.least(F.col("n"), F.col("left") - F.coalesce(F.sum("n").over(ahead), F.lit(0)))).where("k > 0"))
     return (cells.union(moved.select("link", "shard", -F.col("k")))
             .union(moved.select("link", F.col("to"), "k"))
             .groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"))
 
 
+def _fill(cells: DataFrame, room: list[int], turn: int) -> DataFrame:
+    """Linked rows move to shards with room, as far as it goes."""
+    most = cells.sparkSession.createDataFrame(list(enumerate(room)), "to int, most long")
+    return _grant(cells, _wishes(cells, _pick(room, F.col("shard")) > 0, turn), most)
+
+
+def _exchange(cells: DataFrame, room: list[int], quota: list[int], turn: int) -> DataFrame:
+    """Linked rows move to any shard that as many others leave."""
+    wish = _wishes(cells, F.col("n") < _pick(quota, F.col("shard")), turn)
+    asked = np.zeros((len(room), len(room)), np.int64)
+    for r in wish.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect():
+        asked[r["shard"], r["to"]] = r["n"]
+    flow = balanced_flow(asked, room)
+    most = [(int(i), int(j), int(flow[i, j])) for i, j in np.argwhere(flow)]
+    return _grant(cells, wish, cells.sparkSession.createDataFrame(most, "shard int, to int, most long"))
+
+
+def balanced_flow(asked: np.ndarray, room: list[int]) -> np.ndarray:
+    """How many of the rows that ask to go from shard i to j may do so, such that
+    no shard receives more than it has room for and gives away."""
+    both = np.minimum(asked, asked.T)
+    rest = asked - both
+    while (over := rest.sum(0) - rest.sum(1) - room).max() > 0:
+        to = int(over.argmax())
+        excess = over[to]
+        for i in np.argsort(-rest[:, to]):
+            cut = min(excess, rest[i, to])
+            rest[i, to] -= cut
+            excess -= cut
+    return both + rest
+
+
 def balanced_shards(docs: DataFrame, link: str, order: list[str], n_shards: int = 40,
                     rounds: int = 12) -> DataFrame:
     """Adds ``shard`` (int) and ``slot`` (long, gapless from 0 in its shard).
 
     Documents with equal ``link`` (not null) are linked.  Labels start evenly
     dealt; in each round linked documents move towards the shard that holds
-    most of their neighbours, but never more than its quota admits, and
-    documents without links fill what is left, so that shard sizes always
+    most of their neighbours, but never more than its quota admits: they take
+    the places of documents without links, then shards exchange equal numbers.
+    Documents without links fill what is left, so that shard sizes always
     differ by at most one row.  A group larger than a shard fills one shard
     after another.  State is one count per group and shard, so a group of any
     size costs at most ``n_shards`` rows.
@@ -78,12 +116,18 @@ def balanced_shards(docs: DataFrame, link: str, order: list[str], n_shards: int
         return [q - (held[k]["n"] if k in held else 0) for k, q in enumerate(quota)], sum(r["inside"] for r in held.values())
 
     free, inside = state()
-    for _ in range(rounds):
-        if not any(free):
-            break
-        cells, last = _move(cells, free, n_shards).checkpoint(), inside
+    idle = 0
+    for turn in range(2 * rounds):
+        if turn % 2:
+            cells = _exchange(cells, free, quota, turn).checkpoint()
+        elif any(free):
+            cells = _fill(cells, free, turn).checkpoint()
+        else:
+            continue
+        last = inside
         free, inside = state()
-        if inside <= last:
+        idle = 0 if inside > last else idle + 1
+        if idle == 2:
             break
     groups = cells.groupBy("link").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("cells"))
     groups = groups.select(F.col("link").alias(link), _bounds(F.col("cells")).alias("bounds"))

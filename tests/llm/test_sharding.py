@@ -31,5 +31,15 @@ def test_a_group_larger_than_a_shard_fills_whole_shards(spark):
     assert len(held) <= 5  # 60 rows a shard; 4 shards would do
 
 
+def test_copies_meet_where_every_text_has_one(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 2000}") for i in range(4000)], "doc_id long, text string")
+    homes, sizes = defaultdict(set), Counter()
+    for r in shard_documents(docs, 7).collect():
+        homes[r.text_crc32].add(r.shard)
+        sizes[r.shard] += 1
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    assert sum(len(s) > 1 for s in homes.values()) <= 7  # an odd quota splits a pair
+
+
 def test_no_rows(nothing):
     assert shard_documents(nothing).collect() == []
