@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import decontamination, language_id, licenses, packing, quality, sharding, simhash, substrings
+from cinerank.llm import decontamination, language_id, licenses, packing, quality, recipes, sharding, simhash, substrings
 from cinerank.llm.common import read
 
 
@@ -58,3 +58,8 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's perplexity under a model of trusted ones, and whether to keep it."""
     return quality.classify(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the documents with equal texts stays, for every document."""
+    return recipes.exact_duplicates(read(spark, root, "documents"))
