@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import decontamination, language_id, licenses, packing, quality, recipes, sharding, simhash, substrings
+from cinerank.llm import alignment, decontamination, language_id, licenses, packing, quality, recipes, sharding, simhash, substrings
 from cinerank.llm.common import read
 
 
@@ -63,3 +63,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which of the documents with equal texts stays, for every document."""
     return recipes.exact_duplicates(read(spark, root, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokenizers(read(spark, root, "documents"), tokenizer_path(), pieces)

@@ -7,6 +7,7 @@ rounded to whole repeats, and what is left is packed best-fit.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -25,8 +26,10 @@ CACHED_WORDS = 400_000
 _RUN = r"  |\s \s|\s $"
 
 
+@functools.cache
 def _encoder(path: str):
-    """Text to little-endian 32-bit ids.
+    """Text to little-endian 32-bit ids; one for each worker process, which
+    many tasks use in turn.
 
     A byte-level vocabulary never joins a word with the space that follows it,
     so words are encoded once and looked up after.  Texts with runs of white
@@ -37,7 +40,6 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     tokenizer, known, run = Tokenizer.from_file(path), {}, re.compile(_RUN)
-    tokenizer.encode_special_tokens = True
 
     def fresh(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -55,5 +55,15 @@ def test_plan_uses_up_the_histogram(seed):
     assert sum(t for _, t in plan) <= 1.01 * lengths.sum() / 512 + 1
 
 
+def test_control_strings_in_texts_are_single_tokens(spark):
+    # Made-up texts around the vocabulary's own control string.
+    texts = ["see <|endoftext|> here", "<|endoftext|>", "a<|endoftext|>b  c", "<|endoftext|> <|endoftext|>\n"]
+    tokenizer = Tokenizer.from_file(PATH)
+    got = packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PATH).collect()
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert {r.doc_id: r.ids_crc32 for r in got} == {k: zlib.crc32(np.array(ids, "<u4").tobytes()) for k, ids in enumerate(want)}
+    assert len(want[0]) == 6
+
+
 def test_no_rows(nothing):
     assert packed_documents(nothing, PATH).collect() == []
