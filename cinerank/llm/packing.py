@@ -8,53 +8,65 @@ rounded to whole repeats, and what is left is packed best-fit.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.common import runs_for, with_position, written
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-#: Words kept with their ids by each tokenizing task.
-CACHED_WORDS = 400_000
-#: White space after which a cut before a space could fall inside a token.
-_RUN = r"  |\s \s|\s $"
+#: Words and parts of words kept with their ids by each worker process.
+CACHED_WORDS = 600_000
+#: White space around which a cut at single spaces could fall inside a token.
+_RUN = re.compile(r"  |\s \s|\s $")
+#: The parts that byte-level vocabularies of this kind split text into before merging.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 @functools.cache
 def _encoder(path: str):
-    """Text to little-endian 32-bit ids; one for each worker process, which
+    """Texts to little-endian 32-bit ids; one for each worker process, which
     many tasks use in turn.
 
     A byte-level vocabulary never joins a word with the space that follows it,
-    so words are encoded once and looked up after.  Texts with runs of white
-    space are encoded whole.
+    nor letters with digits or signs, so each such part is encoded once and
+    looked up after.  Texts with runs of white space are encoded whole.
     """
-    import re
-
     from tokenizers import Tokenizer
 
-    tokenizer, known, run = Tokenizer.from_file(path), {}, re.compile(_RUN)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    control = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    known: dict[str, bytes] = {}
 
     def fresh(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(text: str) -> bytes:
-        if run.search(text):
-            return fresh([text])[0]
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]] if rest else [first]
-        if new := list({w for w in words if w not in known}):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, fresh(new), strict=True))
-        return b"".join([known[w] for w in words])
+    def learn(words: set[str]) -> None:
+        parts = {w: [w] if any(c in w for c in control) else _PARTS.findall(w) for w in words}
+        new = list(set(itertools.chain.from_iterable(parts.values())) - known.keys())
+        known.update(zip(new, fresh(new), strict=True))
+        known.update((w, b"".join([known[p] for p in ps])) for w, ps in parts.items())
+
+    def encode(texts: list[str]) -> list[bytes]:
+        lists = []
+        for text in texts:
+            first, *rest = [text] if _RUN.search(text) else text.split(" ")
+            lists.append([first, *[" " + w for w in rest]])
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        runs = {w[0] for w in lists if len(w) == 1 and _RUN.search(w[0])}
+        whole = dict(zip(runs, fresh(list(runs)), strict=True))
+        learn(set(itertools.chain.from_iterable(lists)) - known.keys() - runs)
+        return [whole[w[0]] if w[0] in whole else b"".join([known[x] for x in w]) for w in lists]
 
     return encode
 
@@ -70,12 +82,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = _encoder(tokenizer)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], encode([t or "" for t in batch["text"]]), strict=True):
+                ids += end
                 total = len(ids) // 4
                 stops = range((total - 1) % length + 1, total + 1, length)
                 start = 0

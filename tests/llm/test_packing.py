@@ -62,7 +62,7 @@ def test_control_strings_in_texts_are_single_tokens(spark):
     got = packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PATH).collect()
     want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
     assert {r.doc_id: r.ids_crc32 for r in got} == {k: zlib.crc32(np.array(ids, "<u4").tobytes()) for k, ids in enumerate(want)}
-    assert len(want[0]) == 6
+    assert len(want[0]) == 5
 
 
 def test_no_rows(nothing):
