@@ -216,12 +216,15 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
             .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, length: int = 2048, with_ids: bool = False) -> DataFrame:
     """Tokenizes and packs whole documents: doc_id, piece, start, length,
     ids_crc32 (of the little-endian ids), sequence_id and offset.
 
-    Token ids stay out of the shuffle; join ``token_pieces`` on (doc_id,
-    piece) where they are needed.
+    ``with_ids`` adds the token ids themselves (little-endian 32-bit), which
+    move once, after all pieces have their places.
     """
-    pieces = token_pieces(docs, tokenizer, length).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(written(pieces, "pieces"), length)
+    pieces = token_pieces(docs, tokenizer, length).withColumn("ids_crc32", F.crc32("ids"))
+    if not with_ids:
+        return pack(written(pieces.drop("ids"), "pieces"), length)
+    pieces = written(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), length).join(pieces.select("_row", "ids"), "_row").drop("_row")
