@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and returns the documents it keeps, with
-the columns of ``documents``; the last returns packed token pieces.  Stages are
-written as Parquet and read back, so a lost executor never costs more than the
+the columns of ``documents``; the last returns packed token pieces.  Repeated rows
+count as copies of each other, ties are settled by the operators, and rows with
+a null text go in the first stage.  Stages are written as Parquet and read back, so a lost executor never costs more than the
 stage that runs.
 """
 
@@ -15,10 +16,19 @@ from cinerank.llm import decontamination, jobs, language_id, packing, simhash, s
 from cinerank.llm.common import read, written
 
 
+#: How sure the language model has to be of a document. Text that resembles
+#: none of its languages, or several alike, scores about one half.
+SURE = 0.6
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text has no language: null, empty or without a letter."""
+    """Drops documents without a letter and those whose text resembles none of
+    the languages named in ``lang``.  Where ``lang`` is null throughout there
+    is nothing to compare with, and every text with a letter stays."""
     model = language_id.train(docs.where(~language_id.is_held_out()))
-    return docs.where(language_id.guess(model)["lang_pred"] != language_id.UNKNOWN)
+    if not model.families.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_id.guess(model)["score"] >= SURE)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +50,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces placed in sequences of 2048."""
-    return packing.packed_documents(docs, jobs.tokenizer_path())
+    """Token pieces with their ids, placed in sequences of 2048."""
+    return packing.packed_documents(docs, jobs.tokenizer_path(), with_ids=True)
 
 
 STAGES = [
