@@ -73,7 +73,7 @@ def log_probabilities(trusted: DataFrame, wanted: DataFrame, order: int = ORDER)
     tables = {order: written(_counted(trusted, order), "counts")}
     for k in range(order - 1, 0, -1):
         shorter = tables[k + 1].groupBy((F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1))).alias("gram"))
-        tables[k] = shorter.agg(F.count(F.lit(1)).alias("n"))
+        tables[k] = written(shorter.agg(F.count(F.lit(1)).alias("n")), "counts")
     known = wanted.select(F.col("gram").bitwiseAND(F.lit(255)).alias("gram")).distinct().withColumn("p", F.lit(1 / 256))
     for k in range(1, order + 1):
         counts = tables[k]
@@ -85,9 +85,10 @@ def log_probabilities(trusted: DataFrame, wanted: DataFrame, order: int = ORDER)
         shorter = known.withColumnsRenamed({"gram": "suffix", "p": "p_shorter"})
         suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * max(1, k - 1)) - 1))
         own = F.coalesce((F.col("n") - taken) / F.col("total"), F.lit(0.0))
-        known = (here.withColumn("suffix", suffix).withColumn("context", context).join(shorter, "suffix")
+        # Written, so that no order's plan holds those of the orders before it.
+        known = written(here.withColumn("suffix", suffix).withColumn("context", context).join(shorter, "suffix")
                  .join(counts, "gram", "left").join(sums, "context", "left")
-                 .select("gram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("p_shorter")).alias("p")))
+                 .select("gram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("p_shorter")).alias("p")), "probabilities")
     return known.select("gram", F.log("p").alias("logp"))
 
 
