@@ -75,6 +75,8 @@ def _feed_page(spark: SparkSession, root: str, feed: str, seed: int) -> DataFram
     requests = _requests(spark, root).where(F.col("feed") == feed)
     rows = (_hybrid_rows(spark, root, requests, "union") if feed == "guess"
             else _wish_rows(spark, root, requests))
+    # Read by the page and by the search for empty feeds.
+    rows = rows.checkpoint()
     listed = rows.select("request_id", "mid", "rank", "score",
                          F.lit(False).alias("fallback"))
     fallback = _fallback(spark, root, requests, rows, seed).select(
