@@ -18,7 +18,7 @@ from cinerank.llm.common import read, written
 
 #: How sure the language model has to be of a document. Text that resembles
 #: none of its languages, or several alike, scores about one half.
-SURE = 0.6
+SURE = 0.55
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
