@@ -12,25 +12,26 @@ WINDOW = 10
 
 
 def _grams(found: str, k: int, span: int) -> Column:
-    """Hashes of all runs of ``k`` words, in order; null for fewer than
+    """(gram, at) of all runs of ``k`` words, in order; null for fewer than
     ``span`` words, which hold no window."""
-    return F.when(F.size(found) >= span, F.transform(
-        F.sequence(F.lit(0), F.size(found) - k), lambda i: F.xxhash64(*[F.get(F.col(found), i + j) for j in range(k)])))
+    return F.when(F.size(found) >= span, F.transform(F.sequence(F.lit(0), F.size(found) - k), lambda i: F.struct(
+        F.xxhash64(*[F.get(F.col(found), i + j) for j in range(k)]).alias("gram"), i.alias("at"))))
 
 
 def _winnowed(grams: str, width: int) -> Column:
-    """The smallest hash of every ``width`` neighbours, each once."""
+    """Places of the smallest hash of every ``width`` neighbours, each once."""
     return F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(grams) - width + 1, F.lit(1))),
-        lambda i: F.array_min(F.slice(F.col(grams), i, width))))
+        lambda i: F.array_min(F.slice(F.col(grams), i, width))["at"]))
 
 
 def _fingerprints(texts: DataFrame, key: str, span: int) -> DataFrame:
-    """(key, gram): fingerprints such that any ``span`` words shared by two
-    texts give both at least one in common."""
+    """(key, gram, at): fingerprints such that any ``span`` words shared by two
+    texts hold a place of each with the same gram."""
     k = (span + 1) // 2
     return (texts.select(key, words(F.col("text")).alias("words")).select(key, _grams("words", k, span).alias("grams")).where("grams is not null")
-            .select(key, F.explode(_winnowed("grams", span - k + 1)).alias("gram")))
+            .select(key, "grams", _winnowed("grams", span - k + 1).alias("places"))
+            .select(key, F.inline(F.transform("places", lambda p: F.get(F.col("grams"), p)))))
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, key: str = "text_key", window: int = WINDOW) -> DataFrame:
@@ -49,13 +50,12 @@ def shared_windows(docs: DataFrame, items: DataFrame, key: str = "text_key", win
         k = (span + 1) // 2
         own = items.where(F.least(F.size("words"), F.lit(window)) == span)
         wanted = _fingerprints(own, "item_id", span).select("gram").distinct()
-        hits = (_fingerprints(docs, key, span).join(wanted, "gram").distinct()
-                .groupBy(key).agg(F.collect_list("gram").alias("hits")))
-        at = F.filter(F.transform("grams", lambda g, i: F.when(F.array_contains("hits", g), i)), lambda i: i.isNotNull())
-        starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(
+        hits = (_fingerprints(docs, key, span).join(wanted, "gram").select(key, "at").distinct()
+                .groupBy(key).agg(F.collect_list("at").alias("hits")))
+        starts = F.array_distinct(F.flatten(F.transform("hits", lambda i: F.sequence(
             F.greatest(i - (span - k), F.lit(0)), F.least(i, F.size("words") - span)))))
         run = lambda s: F.array_join(F.slice(F.col("words"), s + 1, span), " ")
-        near = (docs.join(hits, key).withColumn("words", words(F.col("text"))).withColumn("grams", _grams("words", k, span))
+        near = (docs.join(hits, key).withColumn("words", words(F.col("text")))
                 .select(key, F.explode(F.transform(starts, lambda s: F.struct(s.alias("start"), run(s).alias("run")))).alias("w"))
                 .select(key, "w.start", "w.run"))
         windows = own.select("item_id", F.explode(F.transform(

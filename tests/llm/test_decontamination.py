@@ -51,6 +51,15 @@ def test_documents_shorter_than_a_window_are_clean(spark):
     assert sorted(repr(tuple(r)[:6]) for r in got.collect()) == sorted(plain(rows, items))
 
 
+def test_a_text_that_is_all_quotation(spark):
+    """A long text equal to an item, and one that says the same words again and again."""
+    long, again = " ".join(f"w{k}" for k in range(30_000)), "to be or not " * 500
+    rows = [(1, long), (2, "so " + long), (3, again), (4, again[40:200])]
+    got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(1, long), (2, again[:900])], "item_id long, text string"))
+    assert sorted(repr(tuple(r)[:6]) for r in got.collect()) == sorted(plain(rows, [(1, long), (2, again[:900])]))
+
+
 def test_no_rows(spark, docs, nothing):
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert contamination(nothing, benchmark).collect() == []
