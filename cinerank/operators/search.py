@@ -98,31 +98,60 @@ def allowed_edits(length: Column) -> Column:
     return F.when(length <= 2, 0).when(length <= 5, 1).otherwise(2)
 
 
+# Characters from a word's start that take part in finding near words.
+SPELLING_PREFIX = 7
+
+
+def spellings(word: Column, deletions: int) -> Column:
+    """The start of ``word`` with up to ``deletions`` characters left out.
+
+    Two words within that many edits of each other have a spelling in
+    common, so near words are found by an equi-join.
+    """
+    def shorter(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.concat(
+            F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+    found = F.array(F.substring(word, 1, SPELLING_PREFIX))
+    for _ in range(deletions):
+        found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, shorter))))
+    return found
+
+
+def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(q, term, closeness)`` for each word ``q`` and vocabulary ``term``
+    within ``allowed_edits`` Levenshtein edits; closeness is one minus the
+    edits' share of the longer word."""
+    edits = allowed_edits(F.length("q"))
+    asked = words.select("q", edits.alias("edits"), F.explode(
+        F.when(edits == 0, spellings(F.col("q"), 0)).when(edits == 1, spellings(F.col("q"), 1))
+        .otherwise(spellings(F.col("q"), 2))).alias("spelling"))
+    known = vocabulary.select("term", F.explode(spellings(F.col("term"), 2)).alias("spelling"))
+    return (asked.join(known, "spelling").select("q", "term", "edits").distinct()
+            .withColumn("d", F.levenshtein("q", "term", 2))
+            .where((F.col("d") >= 0) & (F.col("d") <= F.col("edits")))
+            .select("q", "term", (1 - F.col("d") / F.greatest(F.length("q"), F.length("term"))).alias("closeness")))
+
+
 def fuzzy_search(postings: DataFrame, queries: DataFrame, field: str = "genres",
                  n: int = 100) -> DataFrame:
     """Typo-tolerant search on one field.
 
     A query token matches a vocabulary term within ``allowed_edits``
     Levenshtein edits; a movie scores its best ``bm25 * (1 - d / max(len))``.
-    Terms can only match tokens whose length differs by at most the allowed
-    edits, so the vocabulary is joined on length bands instead of pairing
-    every token with every term.
+    As a movie's score comes from a single term, only each term's ``n`` best
+    movies can be among a query's ``n`` best.  Every different token is
+    looked up once, however many queries hold it.
     """
-    p = postings.where(F.col("field") == field)
-    vocab = p.select("term").distinct().withColumn("tlen", F.length("term"))
-    q = (query_terms(queries).withColumnRenamed("term", "q")
-         .withColumn("qlen", F.length("q"))
-         .withColumn("edits", allowed_edits(F.col("qlen"))))
-    banded = q.withColumn("tlen", F.explode(F.sequence(F.col("qlen") - F.col("edits"),
-                                                       F.col("qlen") + F.col("edits"))))
-    matched = (banded.join(vocab, "tlen")
-               .withColumn("d", F.levenshtein("q", "term", 2))
-               .where((F.col("d") >= 0) & (F.col("d") <= F.col("edits"))))
-    weighted = (matched.join(p, "term")
-                .select("query_id", "mid",
-                        (F.col("bm25") * (1 - F.col("d") / F.greatest("tlen", "qlen")))
-                        .alias("s")))
-    hits = weighted.groupBy("query_id", "mid").agg(F.max("s").alias("score"))
+    best_first = [F.col("score").desc(), F.col("mid").asc()]
+    p = postings.where(F.col("field") == field).select("term", "mid", F.col("bm25").alias("score"))
+    best = rank_within(p, ["term"], best_first, n).drop("rank")
+    asked = query_terms(queries).withColumnRenamed("term", "q")
+    near = near_terms(asked.select("q").distinct(), p.select("term").distinct())
+    per_token = (near.join(best, "term").withColumn("score", F.col("score") * F.col("closeness"))
+                 .groupBy("q", "mid").agg(F.max("score").alias("score")))
+    hits = (asked.join(rank_within(per_token, ["q"], best_first, n).drop("rank"), "q")
+            .groupBy("query_id", "mid").agg(F.max("score").alias("score")))
     return _top(hits, "query_id", n)
 
 

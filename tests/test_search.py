@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import Row
 
@@ -41,6 +43,27 @@ def test_fuzzy_edit_budget(spark):
     assert got == {(1, 1), (4, 1)}
 
 
+def test_near_terms_match_a_plain_comparison(spark):
+    """Made-up words of 1 to 12 letters over a small alphabet, so that many are near."""
+    draw = random.Random(5)
+    words = sorted({"".join(draw.choices("abc", k=draw.randint(1, 5))) + draw.choice(["", "xyzuvw"]) + draw.choice("ab")
+                    for _ in range(250)})
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    want = {(a, b) for a in words for b in words if edits(a, b) <= (0 if len(a) <= 2 else 1 if len(a) <= 5 else 2)}
+    table = spark.createDataFrame([(w,) for w in words], "q string")
+    got = search.near_terms(table, table.withColumnRenamed("q", "term")).collect()
+    assert len(got) == len(want) and {(r.q, r.term) for r in got} == want
+    assert all(abs(r.closeness - (1 - edits(r.q, r.term) / max(len(r.q), len(r.term)))) < 1e-12 for r in got)
+
+
 def test_blank_and_punctuation_queries_give_nothing(spark):
     corpus = spark.createDataFrame([Row(mid=1, name="Harbour Lights", descri="A pilot")])
     postings = search.scored_postings(search.term_index(corpus, ["name", "descri"]),
