@@ -4,7 +4,7 @@ users, mean ratings, tag lists and hydration of ranked ids into movie rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.sources.tables import MOVIE_FIELDS
@@ -19,6 +19,50 @@ def catalogue(movies: DataFrame) -> DataFrame:
     return movies.groupBy("mid").agg(*[F.max(f).alias(f) for f in MOVIE_FIELDS])
 
 
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august",
+          "september", "october", "november", "december"]
+
+
+def stripped(text: str | Column) -> Column:
+    """``text`` without spaces, tabs and line breaks at its ends."""
+    return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\r\n"))
+
+
+def day_of(text: Column) -> Column:
+    """The date in ``March 3, 2004`` or ``2004-03-03``; null for other texts
+    and impossible dates."""
+    written = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(text, written, 1)))
+    iso = F.when(text.rlike(written), F.concat_ws(
+        "-", F.regexp_extract(text, written, 3), F.lpad(month.cast("string"), 2, "0"),
+        F.lpad(F.regexp_extract(text, written, 2), 2, "0"))).otherwise(text)
+    return F.when(iso.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~iso.startswith("0000"), iso.try_cast("date"))
+
+
+def pieces_of(text: str) -> Column:
+    """The pieces of ``text`` between ``|``, stripped, in order; empty ones and
+    those that repeat an earlier one in another case are dropped."""
+    pieces = F.filter(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), r"\|"), stripped), lambda x: x != "")
+    lowered = F.transform(pieces, F.lower)
+    return F.filter(pieces, lambda x, i: F.array_position(lowered, F.lower(x)) == i + 1)
+
+
+def typed_catalogue(catalog: DataFrame) -> DataFrame:
+    """Catalogue entries with dates, numbers and lists in place of texts, and
+    ``unread``: the fields whose text is not empty but could not be read."""
+    issue, length, year = stripped("issue"), stripped("timelong"), stripped("shoot")
+    typed = catalog.select(
+        "mid", stripped("name").alias("name"), day_of(issue).alias("released"),
+        F.regexp_extract(length, "^([0-9]+) minutes$", 1).try_cast("int").alias("minutes"),
+        F.when(year.rlike("^[0-9]{4}$"), year.try_cast("int")).alias("year"),
+        pieces_of("language").alias("languages"), F.transform(pieces_of("genres"), F.lower).alias("genres"),
+        pieces_of("actors").alias("actors"), pieces_of("directors").alias("directors"),
+        issue.alias("_issue"), length.alias("_timelong"), year.alias("_shoot"))
+    failed = [F.when((F.col(f"_{field}") != "") & F.col(value).isNull(), F.lit(field))
+              for field, value in (("issue", "released"), ("timelong", "minutes"), ("shoot", "year"))]
+    return typed.withColumn("unread", F.array_compact(F.array(*failed))).drop("_issue", "_timelong", "_shoot")
+
+
 def catalogue_mids(movies: DataFrame) -> DataFrame:
     return movies.select("mid").where(F.col("mid").isNotNull()).distinct()
 

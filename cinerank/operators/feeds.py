@@ -8,7 +8,7 @@ million lookups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import epoch_seconds, first_word
@@ -41,7 +41,7 @@ def with_anchors(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def _cut(requests: DataFrame, lists: DataFrame, list_key: str, req_key: str,
          source: str) -> DataFrame:
-    """The first ``num`` entries of each request's list, weighted.
+    """The first ``num`` entries of each request's list.
 
     Each key's list is ranked once however many requests read it.
     """
@@ -51,8 +51,24 @@ def _cut(requests: DataFrame, lists: DataFrame, list_key: str, req_key: str,
                           rank_col="pos")
     return (requests.select("request_id", req_key, "num").join(ranked, req_key)
             .where(F.col("pos") <= F.col("num"))
-            .select("request_id", "mid", (F.col("score") * HYBRID_WEIGHTS[source])
-                    .alias("score"), F.lit(source).alias("source"), "num"))
+            .select("request_id", "mid", "score", F.lit(source).alias("source"), "num"))
+
+
+def list_entries(requests: DataFrame, item_lists: DataFrame, content_lists: DataFrame,
+                 live_lists: DataFrame) -> DataFrame:
+    """What each of the three lists offers a request before weighting:
+    ``(request_id, mid, score, source, num)``."""
+    item_key, content_key = item_lists.columns[0], content_lists.columns[0]
+    return (_cut(requests, item_lists, item_key, "anchor", "item")
+            .unionByName(_cut(requests, content_lists, content_key, "anchor", "content"))
+            .unionByName(_cut(requests, live_lists, "uid", "uid", "live")))
+
+
+def by_source(values: dict[str, float] | dict[str, int] | dict[str, Column]) -> Column:
+    """The value that belongs to a row's ``source``."""
+    pairs = [x for source, value in values.items()
+             for x in (F.lit(source), value if isinstance(value, Column) else F.lit(value))]
+    return F.create_map(*pairs)[F.col("source")]
 
 
 def hybrid(requests: DataFrame, item_lists: DataFrame, content_lists: DataFrame,
@@ -66,10 +82,8 @@ def hybrid(requests: DataFrame, item_lists: DataFrame, content_lists: DataFrame,
     movie in two lists takes two slots (ties by mid, then source order);
     with ``combine="sum"`` its weighted scores are added into one slot.
     """
-    item_key, content_key = item_lists.columns[0], content_lists.columns[0]
-    parts = (_cut(requests, item_lists, item_key, "anchor", "item")
-             .unionByName(_cut(requests, content_lists, content_key, "anchor", "content"))
-             .unionByName(_cut(requests, live_lists, "uid", "uid", "live")))
+    parts = (list_entries(requests, item_lists, content_lists, live_lists)
+             .withColumn("score", F.col("score") * by_source(HYBRID_WEIGHTS)))
     if combine == "sum":
         summed = parts.groupBy("request_id", "mid").agg(
             F.sum("score").alias("score"), F.first("num").alias("num"),
@@ -79,14 +93,44 @@ def hybrid(requests: DataFrame, item_lists: DataFrame, content_lists: DataFrame,
         return (ranked.where(F.col("rank") <= F.col("num"))
                 .select("request_id", F.col("rank").cast("int"), "mid", "score",
                         "sources"))
-    order = F.create_map(*[x for s, o in SOURCE_ORDER.items() for x in (F.lit(s), F.lit(o))])
     ranked = rank_within(parts, ["request_id"],
                          [F.col("score").desc(), F.col("mid").asc(),
-                          order[F.col("source")].asc()])
+                          by_source(SOURCE_ORDER).asc()])
     return (ranked.where(F.col("rank") <= F.col("num"))
             .select("request_id", F.col("rank").cast("int"), "mid", "score", "source"))
 
 
+def weightings(total: int = 10) -> list[tuple[int, int, int]]:
+    """All (item, content, live) weights in whole parts of ``total``."""
+    return [(item, content, total - item - content)
+            for item in range(total + 1) for content in range(total + 1 - item)]
+
+
+def blend_hits(entries: DataFrame, wanted: DataFrame, total: int = 10) -> DataFrame:
+    """``(item, content, live, hits)``: for every weighting of the three lists,
+    how many ``wanted`` movies ``(request_id, mid)`` its pages show.
+
+    ``entries`` come from ``list_entries``.  A list without weight is left
+    out.  Only requests whose lists hold a wanted movie are blended anew, as
+    no weighting finds one for the others.
+    """
+    spark = entries.sparkSession
+    found = entries.select("request_id", "mid").join(wanted, ["request_id", "mid"], "left_semi").distinct()
+    offered = (entries.join(found.select("request_id").distinct(), "request_id", "left_semi")
+               .join(found.withColumn("hit", F.lit(True)), ["request_id", "mid"], "left"))
+    names = ["item", "content", "live"]
+    every = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, w, strict=True)]) for w in weightings(total)])
+    weight = by_source({n: F.col(n) for n in names})
+    blended = (offered.select("*", F.inline(every)).where(weight > 0)
+               .withColumn("score", F.col("score") * (weight / total)))
+    pages = rank_within(blended, ["request_id", *names],
+                        [F.col("score").desc(), F.col("mid").asc(), by_source(SOURCE_ORDER).asc()])
+    hits = (pages.where(F.col("hit") & (F.col("rank") <= F.col("num"))).select("request_id", "mid", *names).distinct()
+            .groupBy(*names).agg(F.count(F.lit(1)).alias("hits")))
+    return (spark.createDataFrame(weightings(total), "item int, content int, live int").join(hits, names, "left")
+            .select(*names, F.coalesce("hits", F.lit(0)).alias("hits")))
+
+
 def cold_start(requests: DataFrame, genre_tops: DataFrame, seed: int = 0) -> DataFrame:
     """Genre fallback lists.
 

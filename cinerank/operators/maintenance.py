@@ -175,8 +175,15 @@ def apply_rating_changes(ratings: DataFrame, lines: DataFrame, profiles: DataFra
              .groupBy("uid", "mid")
              .agg(F.min_by("timestamp", "o").alias("first_at"), F.max_by("score", "o").alias("last")))
     kept = delete_rows(ratings, removed, ["uid", "mid"])
-    changed = kept.join(rated, ["uid", "mid"], "left").select(
+    return merge_scores(kept, rated)
+
+
+def merge_scores(ratings: DataFrame, rated: DataFrame) -> DataFrame:
+    """``ratings`` after new scores ``(uid, mid, first_at, last)``, one row a
+    pair: all stored rows of a pair take its last score and keep their time;
+    a pair that is not stored gets a row from its first time."""
+    changed = ratings.join(rated, ["uid", "mid"], "left").select(
         "uid", "mid", F.coalesce("last", "score").alias("score"), "timestamp")
-    added = rated.join(kept.select("uid", "mid"), ["uid", "mid"], "left_anti").select(
+    added = rated.join(ratings.select("uid", "mid"), ["uid", "mid"], "left_anti").select(
         "uid", "mid", F.col("last").alias("score"), F.col("first_at").alias("timestamp"))
     return changed.unionByName(added)

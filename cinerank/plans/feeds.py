@@ -20,8 +20,9 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return known_requests(spark, root, ("uid", "pref_genres"))
 
 
-def _hybrid_rows(spark: SparkSession, root: str, requests: DataFrame,
-                 combine: str) -> DataFrame:
+def blended_lists(spark: SparkSession, root: str, requests: DataFrame) -> tuple[DataFrame, ...]:
+    """The guess requests with their anchors, and the item, content and live
+    lists that their pages blend."""
     ratings, neighbours, stream_lists = load(spark, root, "ratings", "movie_neighbours",
                                              "stream_lists")
     guess = feeds.with_anchors(
@@ -31,7 +32,12 @@ def _hybrid_rows(spark: SparkSession, root: str, requests: DataFrame,
     content = more_like_this_for(spark, root, guess.select(F.col("anchor").alias("mid"))) \
         .select("seed_mid", "mid", "score")
     live = explode_recs(stream_lists, "uid")
-    return feeds.hybrid(guess, item, content, live, combine)
+    return guess, item, content, live
+
+
+def _hybrid_rows(spark: SparkSession, root: str, requests: DataFrame,
+                 combine: str) -> DataFrame:
+    return feeds.hybrid(*blended_lists(spark, root, requests), combine)
 
 
 def hybrid_recs(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +114,7 @@ def _stored_list_sql(name: str, table: str, key: str) -> str:
            FROM {name}_flat WHERE rec IS NOT NULL AND rec.mid IS NOT NULL)"""
 
 
-_HYBRID_PARTS_SQL = f"""{_index_sql(ALL_FIELDS)}, {KNOWN_REQUESTS_SQL},
+HYBRID_PARTS_SQL = f"""{_index_sql(ALL_FIELDS)}, {KNOWN_REQUESTS_SQL},
 latest AS (SELECT uid, arg_max(mid, ({SECONDS_SQL}, mid)) AS latest_mid FROM ratings GROUP BY uid),
 reqs AS (SELECT k.request_id, k.uid, coalesce(k.anchor_mid, l.latest_mid) AS anchor, k.num
          FROM known k LEFT JOIN latest l USING (uid)
@@ -134,9 +140,9 @@ hyb_ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sco
 hyb AS (SELECT request_id, CAST(rank AS INTEGER) AS rank, mid, score, source
         FROM hyb_ranked WHERE rank <= num)"""
 
-HYBRID_RECS_SQL = f"WITH {_HYBRID_PARTS_SQL}\nSELECT * FROM hyb"
+HYBRID_RECS_SQL = f"WITH {HYBRID_PARTS_SQL}\nSELECT * FROM hyb"
 
-HYBRID_RECS_SUMMED_SQL = f"""WITH {_HYBRID_PARTS_SQL},
+HYBRID_RECS_SUMMED_SQL = f"""WITH {HYBRID_PARTS_SQL},
 summed AS (SELECT request_id, mid, sum(score) AS score, max(num) AS num,
                   CAST(count(DISTINCT source) AS INTEGER) AS sources
            FROM parts GROUP BY request_id, mid),
@@ -145,7 +151,7 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score D
 SELECT request_id, CAST(rank AS INTEGER) AS rank, mid, score, sources FROM ranked
 WHERE rank <= num"""
 
-_FALLBACK_SQL = f"""{_HYBRID_PARTS_SQL},
+_FALLBACK_SQL = f"""{HYBRID_PARTS_SQL},
 {_stored_list_sql("wish_l", "user_lists", "uid")},
 wish_merged AS (SELECT key, mid, max(score) AS score FROM wish_l GROUP BY key, mid),
 wish_ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY score DESC, mid) AS pos
