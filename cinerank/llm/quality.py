@@ -99,8 +99,12 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame, order: int = ORDER) ->
     table = written(log_probabilities(trusted, written(_counted(docs, order), "wanted"), order), "grams")
     if table.count() > SHIPPED_GRAMS:
         return _joined_perplexity(docs, table, order)
-    rows = table.toPandas().sort_values("gram")
-    shipped = docs.sparkSession.sparkContext.broadcast((rows["gram"].to_numpy(), rows["logp"].to_numpy(np.float32)))
+    # As columns, whatever the session's Arrow setting: a row object each would take far more memory.
+    rows = table.select("gram", F.col("logp").cast("float")).toArrow()
+    keys = rows["gram"].to_numpy()
+    order_of_keys = np.argsort(keys)
+    shipped = docs.sparkSession.sparkContext.broadcast((keys[order_of_keys], rows["logp"].to_numpy()[order_of_keys]))
+    del rows, keys, order_of_keys
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         keys, logs = shipped.value
