@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import tokens
 from cinerank.functions.ranking import rank_within
+from cinerank.operators.term_matches import best_matches
+from cinerank.session import materialize
 
 # Corpus fields that are tokenised into the index.
 SEARCH_FIELDS = ["name", "descri", "genres", "actors", "directors", "tags"]
@@ -155,42 +157,42 @@ def fuzzy_search(postings: DataFrame, queries: DataFrame, field: str = "genres",
     return _top(hits, "query_id", n)
 
 
+def pooled_text(corpus: DataFrame) -> DataFrame:
+    """``(mid, text)``: all searched fields of a movie as one text."""
+    return corpus.select("mid", F.concat_ws(" ", *SEARCH_FIELDS).alias("text"))
+
+
 def more_like_this(index: DataFrame, seeds: DataFrame, n_catalogue: int,
                    n: int = 20, max_terms: int = 25, min_tf: int = 2, min_df: int = 5,
                    min_match: float = 0.3) -> DataFrame:
     """Movies whose pooled text resembles each seed movie's.
 
-    All indexed fields of a movie are pooled into one text.  A seed queries
-    with its ``max_terms`` best terms by ``tf * idf`` among terms with
+    ``index`` holds the postings of the pooled texts and is read more than
+    once, so it should be a written table.  A seed queries with its
+    ``max_terms`` best terms by ``tf * idf`` among terms with
     ``tf >= min_tf`` and ``df >= min_df`` (ties by term); another movie
     qualifies when it contains at least ``max(1, floor(min_match * k))`` of
     the seed's ``k`` terms and scores the sum of their BM25 weights.  The
     best ``n`` per seed are kept, ties by mid.
     """
-    pooled = index.groupBy("mid", "term").agg(F.sum("tf").alias("tf"))
-    lens = (index.select("mid", "field", "field_len").distinct()
-            .groupBy("mid").agg(F.sum("field_len").alias("len")))
-    avg_len = lens.agg(F.avg("len")).first()[0] or 1.0
-    dfs = pooled.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    avg_len = (index.select("mid", "field_len").distinct()
+               .agg(F.avg("field_len")).first()[0] or 1.0)
+    # Written, so that a short list of terms is broadcast to the postings.
+    dfs = materialize(index.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "document_frequencies")
     idf = F.log(F.lit(1.0) + (F.lit(n_catalogue) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighted = (pooled.join(dfs, "term").join(lens, "mid")
-                .select("mid", "term", "tf", "df", idf.alias("idf"),
-                        bm25(F.col("tf"), F.col("len"), F.col("df"), F.lit(n_catalogue),
-                             F.lit(avg_len)).alias("bm25")))
+    known = index.join(dfs, "term")
     seed_terms = rank_within(
-        weighted.join(seeds.select("mid").distinct(), "mid", "left_semi")
-        .where((F.col("tf") >= min_tf) & (F.col("df") >= min_df))
-        .select(F.col("mid").alias("seed_mid"), "term",
-                (F.col("tf") * F.col("idf")).alias("tfidf")),
+        known.where((F.col("tf") >= min_tf) & (F.col("df") >= min_df))
+        .join(seeds.select("mid").distinct(), "mid", "left_semi")
+        .select(F.col("mid").alias("seed_mid"), "term", (F.col("tf") * idf).alias("tfidf")),
         ["seed_mid"], [F.col("tfidf").desc(), F.col("term").asc()], max_terms, "pos")
-    wanted = seed_terms.groupBy("seed_mid").agg(
-        F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * min_match)).alias("need"))
-    hits = (seed_terms.select("seed_mid", "term")
-            .join(weighted.select("mid", "term", "bm25"), "term")
-            .where(F.col("mid") != F.col("seed_mid"))
-            .groupBy("seed_mid", "mid")
-            .agg(F.count(F.lit(1)).alias("matched"), F.sum("bm25").alias("score"))
-            .join(wanted, "seed_mid")
-            .where(F.col("matched") >= F.col("need")))
-    return (rank_within(hits, ["seed_mid"], [F.col("score").desc(), F.col("mid").asc()], n)
+    asked = materialize(seed_terms.groupBy("seed_mid").agg(
+        F.collect_list("term").alias("terms"),
+        F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * min_match)).cast("int").alias("need")), "seed_terms")
+    weighted = known.select("mid", "field", "term", bm25(
+        F.col("tf"), F.col("field_len"), F.col("df"), F.lit(n_catalogue), F.lit(avg_len)).alias("bm25"))
+    # One more than wanted, as a seed finds itself.
+    found = best_matches(weighted, asked, "seed_mid", n + 1).drop("rank")
+    return (rank_within(found.where(F.col("mid") != F.col("seed_mid")), ["seed_mid"],
+                        [F.col("score").desc(), F.col("mid").asc()], n)
             .select("seed_mid", "mid", "score", F.col("rank").cast("int")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import catalogue as cat
 from cinerank.operators import search
 from cinerank.plans.common import CATALOGUE_SQL, load
-from cinerank.session import work_path
+from cinerank.session import materialize, work_path
 from cinerank.sources.tables import write_table
 
 
@@ -72,9 +72,9 @@ def more_like_this_for(spark: SparkSession, root: str, seeds: DataFrame,
     """Movies resembling each seed movie in ``seeds (mid)``."""
     corpus = _corpus(spark, root)
     n_catalogue = corpus.count()
-    # The index feeds a statistics action and the scoring plan; the
-    # checkpoint tokenises the corpus once.
-    index = search.term_index(corpus).checkpoint()
+    # The index feeds the statistics and the scoring plan; written, the
+    # corpus is tokenised once.
+    index = materialize(search.term_index(search.pooled_text(corpus), ["text"]), "pooled_index")
     return search.more_like_this(index, seeds, n_catalogue, n)
 
 
