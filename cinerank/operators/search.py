@@ -88,11 +88,9 @@ def text_search(postings: DataFrame, queries: DataFrame,
                 fields: tuple[str, ...] = ("name", "descri"), n: int = 100) -> DataFrame:
     """Best ``n`` movies per query: per field the sum of BM25 over the
     query's distinct tokens, the better field's sum as the score."""
-    p = postings.where(F.col("field").isin(*fields))
-    per_field = (query_terms(queries).join(p, "term")
-                 .groupBy("query_id", "mid", "field").agg(F.sum("bm25").alias("s")))
-    hits = per_field.groupBy("query_id", "mid").agg(F.max("s").alias("score"))
-    return _top(hits, "query_id", n)
+    asked = (queries.select("query_id", F.array_distinct(tokens("text")).alias("terms"), F.lit(1).alias("need"))
+             .where(F.size("terms") > 0))
+    return best_matches(postings.where(F.col("field").isin(*fields)), asked, "query_id", n)
 
 
 def allowed_edits(length: Column) -> Column:

@@ -47,8 +47,9 @@ def term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _postings(corpus: DataFrame, fields: list[str]) -> DataFrame:
-    index = search.term_index(corpus, fields)
-    return search.scored_postings(index, search.term_statistics(index))
+    # Written, the corpus is tokenised once and short statistics are broadcast.
+    index = materialize(search.term_index(corpus, fields), "index")
+    return search.scored_postings(index, materialize(search.term_statistics(index), "term_statistics"))
 
 
 def search_movies(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
