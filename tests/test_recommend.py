@@ -79,3 +79,22 @@ def test_lsh_returns_only_true_pairs_with_high_recall(spark, root):
     got = {(r.src_mid, r.mid) for r in approx}
     assert all(r.score > 0.8 for r in approx)
     assert len(got & exact) >= 0.9 * len(exact)
+
+
+def test_users_alike_are_scored_once(spark, monkeypatch):
+    users = spark.createDataFrame([(u, [1.0, float(u % 2)]) for u in range(40)], "uid long, vec array<double>")
+    items = spark.createDataFrame([(m, [float(m), 1.0]) for m in range(1, 9)], "mid long, vec array<double>")
+    seen = {(u, 8 - u % 3) for u in range(40)}
+    scored = []
+    kernel = fx.candidates
+
+    def counted(queries, *args, **kwargs):
+        scored.append(queries.count())
+        return kernel(queries, *args, **kwargs)
+
+    monkeypatch.setattr(fx, "candidates", counted)
+    got = fx.user_top_items(users, items, 3, spark.createDataFrame(list(seen), "uid long, mid long")).collect()
+    want = {(u, rank, m) for u in range(40)
+            for rank, m in enumerate([m for m in range(8, 0, -1) if (u, m) not in seen][:3], 1)}
+    assert {(r.uid, r["rank"], r.mid) for r in got} == want and len(got) == len(want)
+    assert scored == [2]
