@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
+from cinerank.operators.blocked_topk import best_candidates
 from cinerank.operators import factors as fx
 from cinerank.plans import recommend as rc
 from conftest import assert_same
@@ -98,3 +99,21 @@ def test_users_alike_are_scored_once(spark, monkeypatch):
             for rank, m in enumerate([m for m in range(8, 0, -1) if (u, m) not in seen][:3], 1)}
     assert {(r.uid, r["rank"], r.mid) for r in got} == want and len(got) == len(want)
     assert scored == [2]
+
+
+def test_small_buckets_find_most_similar_pairs(spark):
+    # 6,000 different vectors in buckets of about 190: most pairs are never compared.
+    rng = np.random.default_rng(5)
+    rows = [(m, [float(x) for x in v]) for m, v in enumerate(rng.integers(0, 400, (6000, 4)) + 1)]
+    items = spark.createDataFrame(rows, "mid long, vec array<double>").repartition(8)
+    exact = {(r.src_mid, r.mid) for r in fx.item_similarity(items).collect()}
+    near = {(r.src_mid, r.mid) for r in fx.lsh_item_similarity(items, per_bucket=256).collect()}
+    assert len(exact & near) >= 0.9 * len(exact)
+    cells = fx.projection_buckets(items, "mid", np.array([v for _, v in rows]), 2, 5).groupBy("bucket").count().collect()
+    assert len(cells) == 64 and max(r["count"] for r in cells) < 2 * 6000 / 32
+
+
+def test_candidates_do_not_grow_with_blocks(spark):
+    found = spark.createDataFrame([(1, i, 1 - i / 1000) for i in range(500)], "qid long, iid long, approx double")
+    items = spark.createDataFrame([(i, 2) for i in range(500)], "iid long, weight long")
+    assert {r.iid for r in best_candidates(found, items, 21).collect()} == set(range(11))
