@@ -15,6 +15,9 @@ from cinerank.functions.columns import (GENRES, epoch_seconds, half_star_bin,
                                         round6, year_month)
 from cinerank.functions.ranking import rank_within
 
+#: Ratings whose users' sums one task holds, about.
+RATINGS_PER_PART = 1_000_000
+
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """Number of rating rows per movie, every row counted."""
@@ -77,9 +80,13 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame,
     """Each user's number of ratings and mean score per genre name.
 
     A movie's genre names travel as one array, so ratings are joined once.
+    Users are dealt into as many parts as the ratings need, so that the sums
+    held by a task do not grow with the table.
     """
+    parts = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // RATINGS_PER_PART))
     names = genre_membership(movies, genres).groupBy("mid").agg(F.collect_set("genres").alias("names"))
-    return (ratings.join(names, "mid").select("uid", "score", F.explode("names").alias("genres"))
+    return (ratings.join(names, "mid").select("uid", "score", "names").repartition(parts, "uid")
+            .select("uid", "score", F.explode("names").alias("genres"))
             .groupBy("uid", "genres").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg_score")))
 
 
