@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.ranking import top_by_score
+from cinerank.session import freed_shuffles, materialize
 
 #: Postings and queries that one task scores, about.
 POSTINGS_PER_BLOCK = 8_000_000
@@ -84,8 +85,9 @@ def best_matches(postings: DataFrame, queries: DataFrame, key: str, n: int,
     and its score the better field's.  Equal queries are answered once.
     Both tables are read more than once.
     """
-    blocks = -(-max(1, postings.count()) // postings_per_block)
-    deals = -(-max(1, queries.count()) // asks_per_block)
+    with freed_shuffles(postings.sparkSession):
+        blocks = -(-max(1, postings.count()) // postings_per_block)
+        deals = -(-max(1, queries.count()) // asks_per_block)
     queries = queries.select(key, F.array_sort("terms").alias("terms"), "need")
     sets = queries.groupBy("terms", "need").agg(F.min(key).alias("ask"))
     asks = (sets.withColumn("deal", F.pmod(F.xxhash64("ask"), F.lit(deals)))
@@ -96,5 +98,6 @@ def best_matches(postings: DataFrame, queries: DataFrame, key: str, n: int,
              .withColumn("deal", F.explode(F.expr(f"sequence(0L, {deals - 1}L)"))))
     found = (asks.groupBy("block", "deal").cogroup(lists.groupBy("block", "deal"))
              .applyInArrow(lambda a, b: best_in_block(a, b, n), "ask long, mid long, score double"))
-    return (top_by_score(found, ["ask"], n).join(sets, "ask").join(queries, ["terms", "need"])
+    # Written, so that the copied postings are gone before the best are ranked.
+    return (top_by_score(materialize(found, "block_matches"), ["ask"], n).join(sets, "ask").join(queries, ["terms", "need"])
             .select(key, "mid", "score", F.col("rank").cast("int")))

@@ -14,6 +14,7 @@ from cinerank.plans.common import (KNOWN_REQUESTS_SQL, MEAN_SCORES_SQL, SECONDS_
 from cinerank.plans.search import ALL_FIELDS, _index_sql, more_like_this_for, \
     more_like_this_ctes
 from cinerank.plans.statistics import GENRE_NAMES_SQL
+from cinerank.session import materialize, materialize_last
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
@@ -25,12 +26,13 @@ def blended_lists(spark: SparkSession, root: str, requests: DataFrame) -> tuple[
     lists that their pages blend."""
     ratings, neighbours, stream_lists = load(spark, root, "ratings", "movie_neighbours",
                                              "stream_lists")
-    guess = feeds.with_anchors(
+    # Written, as every list is looked up for these requests.
+    guess = materialize(feeds.with_anchors(
         requests.where(F.col("feed") == "guess")
-        .select("request_id", "uid", "anchor_mid", "num"), ratings)
+        .select("request_id", "uid", "anchor_mid", "num"), ratings), "anchored_requests")
     item = explode_recs(neighbours.withColumnRenamed("mid", "src_mid"), "src_mid")
-    content = more_like_this_for(spark, root, guess.select(F.col("anchor").alias("mid"))) \
-        .select("seed_mid", "mid", "score")
+    content = materialize_last(lambda: more_like_this_for(spark, root, guess.select(F.col("anchor").alias("mid")))
+                               .select("seed_mid", "mid", "score"), "more_like_this")
     live = explode_recs(stream_lists, "uid")
     return guess, item, content, live
 
@@ -73,7 +75,7 @@ def cold_start_fallback(spark: SparkSession, root: str, seed: int = 0) -> DataFr
     requests = _requests(spark, root)
     served = (_hybrid_rows(spark, root, requests, "union").select("request_id")
               .unionByName(_wish_rows(spark, root, requests).select("request_id")))
-    return _fallback(spark, root, requests, served, seed)
+    return _fallback(spark, root, requests, materialize(served.distinct(), "served_requests"), seed)
 
 
 def _feed_page(spark: SparkSession, root: str, feed: str, seed: int) -> DataFrame:
@@ -82,7 +84,7 @@ def _feed_page(spark: SparkSession, root: str, feed: str, seed: int) -> DataFram
     rows = (_hybrid_rows(spark, root, requests, "union") if feed == "guess"
             else _wish_rows(spark, root, requests))
     # Read by the page and by the search for empty feeds.
-    rows = rows.checkpoint()
+    rows = materialize(rows, "feed")
     listed = rows.select("request_id", "mid", "rank", "score",
                          F.lit(False).alias("fallback"))
     fallback = _fallback(spark, root, requests, rows, seed).select(

@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from cinerank.session import materialize
+from cinerank.session import materialize, materialize_last
 
 
 def shuffle_files(spark):
@@ -24,3 +24,15 @@ def test_a_written_stage_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not left and kept.count() == 200_000
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_only_the_last_stage_stays(spark):
+    passed = []
+
+    def build():
+        passed.extend([materialize(spark.range(10), "first"), materialize_last(lambda: materialize(spark.range(5), "inner"), "second")])
+        return passed[0].join(passed[1], "id")
+
+    files = materialize_last(build, "joined")
+    assert files.count() == 5 and all(os.path.exists(f.removeprefix("file:")) for f in files.inputFiles())
+    assert not any(os.path.exists(f.removeprefix("file:")) for df in passed for f in df.inputFiles())
