@@ -17,7 +17,7 @@ from cinerank.plans.common import CATALOGUE_SQL, KNOWN_REQUESTS_SQL, known_reque
 from cinerank.plans.feeds import GUESS_FEED_SQL, HYBRID_PARTS_SQL, WISH_FEED_SQL, blended_lists, guess_feed, wish_feed
 from cinerank.plans.live import EVENTS_SQL
 from cinerank.plans.maintenance import RATINGS_CLEANUP_SQL
-from cinerank.session import work_path
+from cinerank.session import materialize, work_path
 from cinerank.sources.tables import write_table
 
 
@@ -38,7 +38,7 @@ def feed_outcomes_job(spark: SparkSession, root: str, window: dt.timedelta = dt.
     requests = known_requests(spark, root).where(F.col("feed").isin("guess", "wish"))
     pages = guess_feed(spark, root).select("request_id", "mid").unionByName(wish_feed(spark, root).select("request_id", "mid"))
     # Read for the pages' lengths and for their ratings.
-    return outcomes.feed_outcomes(requests.select("request_id", "feed", "uid", "requested_at"), pages.checkpoint(),
+    return outcomes.feed_outcomes(requests.select("request_id", "feed", "uid", "requested_at"), materialize(pages, "pages"),
                                   outcomes.timed_events(lines), window)
 
 
@@ -53,7 +53,7 @@ def blend_tuning_job(spark: SparkSession, root: str, out: str | None = None) ->
     movies, lines = load(spark, root, "movies", "rating_log")
     requests = known_requests(spark, root)
     # Read to find the wanted movies and to blend the lists that hold some.
-    entries = feeds.list_entries(*blended_lists(spark, root, requests)).checkpoint()
+    entries = materialize(feeds.list_entries(*blended_lists(spark, root, requests)), "list_entries")
     offered = entries.select("request_id", "mid").distinct().join(requests.select("request_id", "uid", "requested_at"), "request_id")
     wanted = outcomes.rated_later(offered.join(cat.catalogue_mids(movies), "mid", "left_semi"), outcomes.timed_events(lines))
     write_table(feeds.blend_hits(entries, wanted), os.path.join(out, "weightings"))
