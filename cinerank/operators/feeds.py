@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import epoch_seconds, first_word
 from cinerank.functions.ranking import rank_within, top_by_score
+from cinerank.session import materialize
 
 # Blend weights of the item-similarity, more-like-this and live lists.
 HYBRID_WEIGHTS = {"item": 0.3, "content": 0.3, "live": 0.4}
@@ -31,7 +32,8 @@ def latest_rated(ratings: DataFrame, uids: DataFrame) -> DataFrame:
 def with_anchors(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Requests with ``anchor``: the requested anchor movie, else the user's
     latest rated movie; requests with neither are dropped."""
-    open_ = requests.where(F.col("anchor_mid").isNull()).select("uid")
+    # Written, so that a short list of users is broadcast to the ratings.
+    open_ = materialize(requests.where(F.col("anchor_mid").isNull()).select("uid").distinct(), "users_without_anchor")
     latest = latest_rated(ratings, open_)
     return (requests.join(latest, "uid", "left")
             .withColumn("anchor", F.coalesce("anchor_mid", "latest_mid"))

@@ -2,14 +2,15 @@
 
 A common word stands in a fixed share of all documents, so joining queries to
 postings makes rows with the product of both tables.  Here the postings are
-dealt into blocks of documents and the queries into blocks of their own; each
-pair of blocks is scored in one Arrow batch, and only a query's best documents
-of that block leave the task.
+dealt into blocks of documents and the queries into deals; the deals are asked
+one after the other, so the postings are never copied.  A block scores a deal in
+one task, and only a query's best documents of that block leave it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.ranking import top_by_score
-from cinerank.session import freed_shuffles, materialize
+from cinerank.session import freed_shuffles, materialize, materialize_last
 
 #: Postings and queries that one task scores, about.
 POSTINGS_PER_BLOCK = 8_000_000
-ASKS_PER_BLOCK = 65_536
+ASKS_PER_BLOCK = 131_072
+#: Queries whose terms are Python objects at a time.
+_ASKS_AT_ONCE = 8192
 
 
 def _field_scores(lists: list[tuple[np.ndarray, np.ndarray]], need: int, total: np.ndarray,
@@ -54,7 +57,8 @@ def best_in_block(asks: pa.Table, lists: pa.Table, n: int) -> pa.Table:
         postings[field][term] = posting
     total, best, count = np.zeros(len(mids)), np.zeros(len(mids)), np.zeros(len(mids), dtype=np.int32)
     found = []
-    for ask, terms, need in zip(*(asks[c].to_pylist() for c in ("ask", "terms", "need")), strict=True):
+    for ask, terms, need in (row for part in asks.select(["ask", "terms", "need"]).to_batches(_ASKS_AT_ONCE)
+                             for row in zip(*(c.to_pylist() for c in part.columns), strict=True)):
         met = []
         for of_term in postings.values():
             if hits := [of_term[t] for t in terms if t in of_term]:
@@ -87,17 +91,23 @@ def best_matches(postings: DataFrame, queries: DataFrame, key: str, n: int,
     """
     with freed_shuffles(postings.sparkSession):
         blocks = -(-max(1, postings.count()) // postings_per_block)
-        deals = -(-max(1, queries.count()) // asks_per_block)
     queries = queries.select(key, F.array_sort("terms").alias("terms"), "need")
-    sets = queries.groupBy("terms", "need").agg(F.min(key).alias("ask"))
-    asks = (sets.withColumn("deal", F.pmod(F.xxhash64("ask"), F.lit(deals)))
-            .withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)"))))
-    lists = (postings.join(sets.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi")
-             .groupBy(F.pmod(F.xxhash64("mid"), F.lit(blocks)).alias("block"), "field", "term")
-             .agg(F.collect_list(F.struct("mid", "bm25")).alias("entries"))
-             .withColumn("deal", F.explode(F.expr(f"sequence(0L, {deals - 1}L)"))))
-    found = (asks.groupBy("block", "deal").cogroup(lists.groupBy("block", "deal"))
-             .applyInArrow(lambda a, b: best_in_block(a, b, n), "ask long, mid long, score double"))
-    # Written, so that the copied postings are gone before the best are ranked.
-    return (top_by_score(materialize(found, "block_matches"), ["ask"], n).join(sets, "ask").join(queries, ["terms", "need"])
+    sets = materialize(queries.groupBy("terms", "need").agg(F.min(key).alias("ask")), "term_sets")
+    deals = -(-max(1, sets.count()) // asks_per_block)
+
+    def best() -> DataFrame:
+        lists = materialize(
+            postings.join(sets.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi")
+            .groupBy(F.pmod(F.xxhash64("mid"), F.lit(blocks)).alias("block"), "field", "term")
+            .agg(F.collect_list(F.struct("mid", "bm25")).alias("entries")), "posting_lists")
+        asks = sets.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
+        # Each deal is written before the next, so that one copy of the postings is on its way at a time.
+        found = [materialize(
+            asks.where(F.pmod(F.xxhash64("ask"), F.lit(deals)) == deal).groupBy("block").cogroup(lists.groupBy("block"))
+            .applyInArrow(lambda a, b: best_in_block(a, b, n), "ask long, mid long, score double"), "block_matches")
+            for deal in range(deals)]
+        return top_by_score(reduce(DataFrame.unionByName, found), ["ask"], n)
+
+    askers = queries.join(sets, ["terms", "need"]).select(key, "ask")
+    return (materialize_last(best, "best_matches").join(askers, "ask")
             .select(key, "mid", "score", F.col("rank").cast("int")))

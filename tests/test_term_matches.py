@@ -49,3 +49,20 @@ def test_a_word_in_every_document_leaves_a_block_with_the_best_only():
     asks = pa.table({"ask": list(range(50)), "terms": [["common"]] * 50, "need": [1] * 50})
     got = term_matches.best_in_block(asks, lists, 3)
     assert got.num_rows == 150 and got["mid"].to_pylist()[:3] == [4, 9, 14]
+
+
+def test_more_queries_move_no_more_postings(spark, monkeypatch):
+    """Each deal of queries reads the written postings; none gets copies of its own."""
+    postings, queries = _made_up()
+    moved = []
+
+    def recorded(df, name, write=term_matches.materialize):
+        moved.append((name, df._jdf.queryExecution().optimizedPlan().toString().count("Generate explode")))
+        return write(df, name)
+
+    monkeypatch.setattr(term_matches, "materialize", recorded)
+    term_matches.best_matches(
+        spark.createDataFrame(postings, "mid long, field string, term string, bm25 double"),
+        spark.createDataFrame(queries, "q long, terms array<string>, need int"), "q", 7, 500, 25).collect()
+    # Only the queries are dealt to every block.
+    assert [n for name, n in moved if name == "block_matches"] == [1] * 3
