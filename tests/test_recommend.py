@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from cinerank.operators.blocked_topk import best_candidates
+from cinerank.operators.blocked_topk import best_candidates, known_cuts
 from cinerank.operators import factors as fx
 from cinerank.plans import recommend as rc
 from conftest import assert_same
@@ -117,3 +117,27 @@ def test_candidates_do_not_grow_with_blocks(spark):
     found = spark.createDataFrame([(1, i, 1 - i / 1000) for i in range(500)], "qid long, iid long, approx double")
     items = spark.createDataFrame([(i, 2) for i in range(500)], "iid long, weight long")
     assert {r.iid for r in best_candidates(found, items, 21).collect()} == set(range(11))
+
+
+def test_cuts_are_reached_by_enough_members(spark):
+    found = spark.createDataFrame([(1, i, 1 - i / 10) for i in range(5)] + [(2, 0, 0.9)], "qid long, iid long, approx double")
+    items = spark.createDataFrame([(i, 2) for i in range(5)], "iid long, weight long")
+    assert [(r.qid, r.cut) for r in known_cuts(found, items, 5).collect()] == [(1, 0.8)]
+
+
+def test_more_blocks_send_hardly_more_candidates(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    items = spark.createDataFrame([(m, [float(x) for x in v]) for m, v in enumerate(rng.integers(0, 400, (4000, 4)) + 1)],
+                                  "mid long, vec array<double>")
+    sent, kernel = [], fx.candidates
+
+    def counted(*args, **kwargs):
+        found = kernel(*args, **kwargs).checkpoint()
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(fx, "candidates", counted)
+    one, many = ({(r.src_mid, r.mid, r["rank"]) for r in fx.item_similarity(items, 20, 0.8, 1000, size).collect()} for size in (4000, 250))
+    assert one == many and len(one) == 80_000
+    # Sixteen blocks sent sixteen times as many before.
+    assert sent[1] < 4 * sent[0]
